@@ -246,3 +246,38 @@ __all__ = [
     "ticks_floor_bars",
     "ticks_to_bars",
 ]
+
+
+def bar_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship's bars rendered as one charting text file per archive date."""
+    from tickframe.sinks.text_files import render_bar_text
+
+    return render_bar_text(ticks_to_bars(spark, data_dir))
+
+
+def bar_text_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the bar text files into ``folder`` (a rerun overwrites) and return them."""
+    from tickframe.sinks.text_files import read_named_files, write_named_files
+    from tickframe.workspace import job_dir
+
+    folder = folder or f"{job_dir(spark, 'bar_text_files', data_dir)}/files"
+    write_named_files(spark, bar_text_rows(spark, data_dir), folder)
+    return read_named_files(spark, folder)
+
+
+def resume_bar_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Backfill bar files, skipping archives whose file an earlier run already finished.
+
+    A file only appears under its final name once complete, so a present file marks a
+    finished archive; the rest are computed and written. Returns every file at the end.
+    """
+    from tickframe.sinks.files import list_files
+    from tickframe.sinks.text_files import read_named_files, write_named_files
+    from tickframe.workspace import job_dir
+
+    folder = folder or f"{job_dir(spark, 'bar_backfill', data_dir)}/files"
+    finished = [n for n in list_files(spark, folder) if n.endswith(".txt")]
+    done = spark.createDataFrame([(n,) for n in finished], "file_name string")
+    todo = bar_text_rows(spark, data_dir).join(done, "file_name", "left_anti")
+    write_named_files(spark, todo, folder)
+    return read_named_files(spark, folder)
