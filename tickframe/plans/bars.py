@@ -25,40 +25,89 @@ from tickframe.sources.tables import TICK_LINES, read_table
 MINUTE = 60
 HOUR = 3600
 
-# Front-month TX one-minute bars labelled with the bar end, in DuckDB SQL over the
-# landed ``tick_lines`` table; a second statement of the flagship's rules.
-FRONT_MONTH_MINUTE_BARS_SQL = """
-WITH t AS (
-  SELECT line_id, line_no,
+# Typed trade lines in DuckDB SQL, the shared first step of the statements below.
+TYPED_TICKS_SQL = """
+typed AS (
+  SELECT line_id, archive, line_no, trade_date AS raw_trade_date,
          CAST(strptime(regexp_extract(archive, '([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d') AS DATE)
            AS archive_date,
          trim(product) AS product, trim(expiry) AS expiry,
          CASE WHEN regexp_matches(trade_date, '^[0-9]{8}$')
                    AND regexp_matches(trade_time, '^[0-9]{1,6}$')
               THEN try_strptime(trade_date || lpad(trade_time, 6, '0'), '%Y%m%d%H%M%S') END AS ts,
-         TRY_CAST(price AS DOUBLE) AS price
+         TRY_CAST(price AS DOUBLE) AS price,
+         TRY_CAST(volume AS BIGINT) AS volume,
+         expiry LIKE '%/%' AS is_spread,
+         coalesce(auction = '*', false) AS is_auction
   FROM tick_lines
-), c AS (
-  SELECT *, CAST(expiry AS DECIMAL(38, 0)) AS expiry_num FROM t
-  WHERE product = 'TX' AND expiry NOT LIKE '%/%' AND regexp_matches(expiry, '^[0-9]+$')
-), f AS (
-  SELECT archive_date, min(expiry_num) AS front FROM c GROUP BY archive_date
-), k AS (
-  SELECT c.* FROM c JOIN f ON c.archive_date = f.archive_date AND c.expiry_num = f.front
+)"""
+
+# Front-month lines per archive (and product when KEYS says so) in DuckDB SQL.
+FRONT_LINES_SQL = """
+cand AS (
+  SELECT *, TRY_CAST(expiry AS DECIMAL(38, 0)) AS expiry_num FROM typed
+  WHERE product IS NOT NULL AND expiry NOT LIKE '%/%' AND regexp_matches(expiry, '^[0-9]+$')
+), front AS (
+  SELECT archive_date, product, min(expiry_num) AS fnum FROM cand GROUP BY archive_date, product
+), kept AS (
+  SELECT cand.* FROM cand JOIN front USING (archive_date, product) WHERE cand.expiry_num = front.fnum
 ), accepted AS (
-  SELECT archive_date FROM k GROUP BY archive_date HAVING count(*) = count(ts)
-)
-SELECT k.archive_date,
-       date_trunc('minute', ts) + INTERVAL 1 MINUTE AS bar_end,
+  SELECT archive_date, product FROM kept GROUP BY archive_date, product HAVING count(*) = count(ts)
+)"""
+
+
+def _bars_sql(unit: str, tx_only: bool) -> str:
+    where = "WHERE product = 'TX'" if tx_only else ""
+    product = "" if tx_only else "kept.product, "
+    return f"""
+WITH {TYPED_TICKS_SQL.strip()}, {FRONT_LINES_SQL.strip()}
+SELECT kept.archive_date, {product}
+       date_trunc('{unit}', ts) + INTERVAL 1 {unit} AS bar_end,
        first(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS open,
        max(price) AS high, min(price) AS low,
        last(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS close
-FROM k JOIN accepted USING (archive_date)
-GROUP BY k.archive_date, date_trunc('minute', ts)
+FROM kept JOIN accepted USING (archive_date, product)
+{where}
+GROUP BY kept.archive_date, kept.product, date_trunc('{unit}', ts)
 HAVING count(price) > 0
 """
 
 
+# Front-month TX one-minute bars labelled with the bar end, in DuckDB SQL.
+FRONT_MONTH_MINUTE_BARS_SQL = _bars_sql("minute", tx_only=True)
+# The same bars one hour wide.
+FRONT_MONTH_HOURLY_BARS_SQL = _bars_sql("hour", tx_only=True)
+# Front-month minute bars of every product, each product with its own front month.
+ALL_PRODUCT_MINUTE_BARS_SQL = _bars_sql("minute", tx_only=False)
+
+# Start-labelled minute bars per product and expiry, open and close in file order.
+FLOOR_BARS_SQL = f"""
+WITH {TYPED_TICKS_SQL.strip()}
+SELECT archive_date, product, expiry, date_trunc('minute', ts) AS bar_start,
+       first(price ORDER BY line_no) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY line_no) FILTER (WHERE price IS NOT NULL) AS close,
+       count(DISTINCT line_id) AS trades
+FROM typed
+WHERE ts IS NOT NULL AND product IS NOT NULL AND expiry IS NOT NULL
+GROUP BY archive_date, product, expiry, date_trunc('minute', ts)
+"""
+
+# Night and day session OHLC of the front-month TX contract, malformed times left out.
+SESSION_BARS_SQL = f"""
+WITH {TYPED_TICKS_SQL.strip()}, {FRONT_LINES_SQL.strip()}
+SELECT archive_date,
+       CASE WHEN CAST(ts AS TIME) >= TIME '15:00:00' OR CAST(ts AS TIME) < TIME '05:00:01'
+            THEN 'night' ELSE 'day' END AS session,
+       first(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS close,
+       count(DISTINCT line_id) FILTER (WHERE price IS NOT NULL) AS trades
+FROM kept WHERE product = 'TX' AND ts IS NOT NULL
+GROUP BY 1, 2 HAVING count(price) > 0
+"""
+
+
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trade lines of every landed archive."""
     return typed_ticks(read_table(spark, data_dir, TICK_LINES))

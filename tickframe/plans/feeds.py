@@ -344,3 +344,125 @@ def json_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             .alias("rows"),
         )
     )
+
+
+def _rows_sql(feed: str) -> str:
+    return f"""
+p0 AS (
+  SELECT payload_id, fetched_at, query_key, body FROM api_responses
+  WHERE feed = '{feed}' AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), p AS (
+  SELECT payload_id, fetched_at, query_key,
+         json_transform(body, '{{"data": [["VARCHAR"]]}}').data AS data FROM p0
+), r AS (
+  SELECT payload_id, fetched_at, query_key, unnest(data) AS cells,
+         unnest(range(len(data))) AS pos
+  FROM p WHERE data IS NOT NULL
+)"""
+
+
+def _roc_sql(cell: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(trim({cell}), '^[0-9]{{1,3}}/[0-9]{{1,2}}/[0-9]{{1,2}}$') "
+        f"THEN CAST(try_strptime(CAST(CAST(split_part(trim({cell}), '/', 1) AS INT) + 1911 AS VARCHAR)"
+        f" || '-' || lpad(split_part(trim({cell}), '/', 2), 2, '0')"
+        f" || '-' || lpad(split_part(trim({cell}), '/', 3), 2, '0'), '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def _num_sql(cell: str, kind: str = "DOUBLE") -> str:
+    return f"TRY_CAST(replace(trim({cell}), ',', '') AS {kind})"
+
+
+# Daily index OHLC per valid payload, a bad cell rejecting the payload, in DuckDB SQL.
+INDEX_DAILY_SQL = f"""
+WITH {_rows_sql(PRICE_FEED).strip()},
+t AS (
+  SELECT payload_id, pos, {_roc_sql('cells[1]')} AS date,
+         {_num_sql('cells[2]')} AS open, {_num_sql('cells[3]')} AS high,
+         {_num_sql('cells[4]')} AS low, {_num_sql('cells[5]')} AS close
+  FROM r
+), bad AS (
+  SELECT DISTINCT payload_id FROM t
+  WHERE date IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+)
+SELECT payload_id, date, arg_max(open, pos), arg_max(high, pos), arg_max(low, pos),
+       arg_max(close, pos)
+FROM t WHERE payload_id NOT IN (SELECT payload_id FROM bad)
+GROUP BY payload_id, date
+"""
+
+# Daily total-return close per valid payload, in DuckDB SQL.
+TOTAL_RETURN_INDEX_SQL = f"""
+WITH {_rows_sql(RETURN_FEED).strip()},
+t AS (
+  SELECT payload_id, pos, {_roc_sql('cells[1]')} AS date, {_num_sql('cells[2]')} AS tri_close
+  FROM r
+), bad AS (SELECT DISTINCT payload_id FROM t WHERE date IS NULL OR tri_close IS NULL)
+SELECT payload_id, date, arg_max(tri_close, pos)
+FROM t WHERE payload_id NOT IN (SELECT payload_id FROM bad)
+GROUP BY payload_id, date
+"""
+
+# Merged daily index: each side from the last fetch holding the date, full outer join.
+INDEX_HISTORY_MERGED_SQL = f"""
+WITH px AS ({INDEX_DAILY_SQL.replace('SELECT payload_id, date, arg_max(open, pos), arg_max(high, pos), arg_max(low, pos),', 'SELECT payload_id, any_value(fetched_at) AS fetched_at, date, arg_max(open, pos) AS open, arg_max(high, pos) AS high, arg_max(low, pos) AS low,').replace('       arg_max(close, pos)', '       arg_max(close, pos) AS close').replace('SELECT payload_id, pos, ', 'SELECT payload_id, fetched_at, pos, ')}),
+tr AS ({TOTAL_RETURN_INDEX_SQL.replace('SELECT payload_id, date, arg_max(tri_close, pos)', 'SELECT payload_id, any_value(fetched_at) AS fetched_at, date, arg_max(tri_close, pos) AS tri_close').replace('SELECT payload_id, pos, ', 'SELECT payload_id, fetched_at, pos, ')}),
+a AS (SELECT date, arg_max(open, (fetched_at, payload_id)) AS open,
+             arg_max(high, (fetched_at, payload_id)) AS high,
+             arg_max(low, (fetched_at, payload_id)) AS low,
+             arg_max(close, (fetched_at, payload_id)) AS close FROM px GROUP BY date),
+b AS (SELECT date, arg_max(tri_close, (fetched_at, payload_id)) AS tri_close FROM tr GROUP BY date)
+SELECT coalesce(a.date, b.date) AS date, open, high, low, close, tri_close
+FROM a FULL OUTER JOIN b ON a.date = b.date
+"""
+
+# Daily amounts per institution, total row dropped, in DuckDB SQL.
+INSTITUTIONAL_CASH_FLOWS_SQL = f"""
+WITH {_rows_sql(CASH_FEED).strip()},
+t AS (
+  SELECT payload_id, query_key, cells[1] AS institution,
+         CASE WHEN regexp_matches(replace(trim(cells[2]), ',', ''), '^[+-]?[0-9]+$')
+              THEN {_num_sql('cells[2]', 'BIGINT')} END AS buy_amount,
+         CASE WHEN regexp_matches(replace(trim(cells[3]), ',', ''), '^[+-]?[0-9]+$')
+              THEN {_num_sql('cells[3]', 'BIGINT')} END AS sell_amount,
+         CASE WHEN regexp_matches(replace(trim(cells[4]), ',', ''), '^[+-]?[0-9]+$')
+              THEN {_num_sql('cells[4]', 'BIGINT')} END AS net_amount
+  FROM r
+), bad AS (
+  SELECT DISTINCT payload_id FROM t
+  WHERE buy_amount IS NULL OR sell_amount IS NULL OR net_amount IS NULL
+)
+SELECT payload_id, CAST(strptime(query_key, '%Y%m%d') AS DATE), institution,
+       buy_amount, sell_amount, net_amount
+FROM t
+WHERE payload_id NOT IN (SELECT payload_id FROM bad) AND institution IS DISTINCT FROM '合計'
+"""
+
+# Foreign investors' rows, commas removed from the six cells, block-trade flag.
+FOREIGN_STOCK_FLOWS_SQL = f"""
+WITH {_rows_sql(FOREIGN_FEED).strip()}
+SELECT payload_id, CAST(strptime(query_key, '%Y%m%d') AS DATE),
+       replace(cells[1], ',', ''), replace(cells[2], ',', ''), replace(cells[3], ',', ''),
+       replace(cells[4], ',', ''), replace(cells[5], ',', ''), replace(cells[6], ',', ''),
+       CASE WHEN cells[1] = '*' THEN 1 ELSE 0 END
+FROM r
+"""
+
+# Dated put/call points per payload, the later point of a date winning.
+PUT_CALL_RATIO_SQL = f"""
+WITH p0 AS (
+  SELECT payload_id, body FROM api_responses
+  WHERE feed = '{PUT_CALL_FEED}' AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), p AS (
+  SELECT payload_id,
+         json_transform(body, '{{"put_call_options": {{"data": [{{"x": "DOUBLE", "y": "DOUBLE"}}]}}}}')
+           .put_call_options.data AS pts
+  FROM p0
+), r AS (
+  SELECT payload_id, unnest(pts) AS pt, unnest(range(len(pts))) AS pos FROM p WHERE pts IS NOT NULL
+)
+SELECT payload_id, CAST(make_timestamp(CAST(floor(pt.x / 86400000) * 86400000000 AS BIGINT)) AS DATE) AS date,
+       arg_max(pt.y, pos)
+FROM r WHERE pt.x IS NOT NULL GROUP BY payload_id, date
+"""

@@ -375,3 +375,16 @@ def positions_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = dates.join(foreign, "date", "left")
     idx = index_history_merged(spark, data_dir).select("date", "close", "tri_close")
     return pos.join(idx, "date", "full").select("date", "foreign_net_oi", "close", "tri_close")
+
+
+# Status of every page before parsing, in DuckDB SQL.
+CLASSIFY_PAGES_SQL = """
+SELECT payload_id, feed,
+       CASE WHEN http_status <> 200 OR body IS NULL THEN 'failed'
+            WHEN NOT (contains(body, '日期')
+                      AND contains(body, CASE WHEN feed = 'largeTraderFutQry' THEN '契約名稱'
+                                              ELSE '商品' END)) THEN 'unexpected'
+            WHEN contains(body, '查無資料') THEN 'no_data'
+            ELSE 'ok' END AS status
+FROM report_pages
+"""

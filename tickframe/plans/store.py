@@ -329,3 +329,30 @@ __all__ = [
     "update_large_traders",
     "update_positions",
 ]
+
+
+# Stored index rows of 2024-03-01 to 2024-06-30, earliest five, in DuckDB SQL.
+QUERY_INDEX_BY_DATE_SQL = """
+SELECT date, open, high, low, close, tri_close FROM index_store
+WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-06-30'
+ORDER BY date, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
+         tri_close NULLS FIRST
+LIMIT 5
+"""
+
+# Stored position snapshots from 2024-02-01 on, flattened. Copies of a date are equal,
+# so this statement numbers them by row order.
+QUERY_POSITIONS_BY_DATE_SQL = """
+WITH s AS (
+  SELECT date, row_number() OVER (PARTITION BY date) AS copy, contracts
+  FROM oi_store WHERE date >= DATE '2024-02-01'
+)
+SELECT date, CAST(copy AS INT), CAST(pos AS INT), unnest(c)
+FROM (SELECT date, copy, unnest(contracts) AS c, unnest(range(1, len(contracts) + 1)) AS pos FROM s)
+"""
+
+# Dates of the position store with their copies and largest snapshot size.
+STORED_SNAPSHOT_DATES_SQL = """
+SELECT date, count(*) AS copies, CAST(max(len(contracts)) AS INT) AS contracts
+FROM oi_store GROUP BY date
+"""
