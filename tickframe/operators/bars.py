@@ -61,24 +61,56 @@ def bucket_bars(
     return t.groupBy(*keys, "bucket").agg(*aggs)
 
 
-def front_month_bars(
-    ticks: DataFrame,
+PARTIAL_KEYS = ["expiry_num", "expiry", "bucket"]
+
+
+def bucket_partials(candidates: DataFrame, keys: list[str], width_seconds: int) -> DataFrame:
+    """Mergeable per-bucket aggregates of front-month candidates, for every expiry.
+
+    Besides OHLC each row keeps the order keys of its open and close and a flag for
+    lines with a malformed time, so partials from separate inputs (stream batches)
+    merge exactly with ``merge_partials``.
+    """
+    t = candidates.withColumn("bucket", bucket_start(F.col("ts_sec"), width_seconds))
+    key = order_key(F.col("ts_sec") - F.col("bucket"), F.col("line_no"), F.col("price"))
+    return t.groupBy(*keys, *PARTIAL_KEYS).agg(
+        F.min(key).alias("open_key"),
+        F.min_by(F.col("price"), key).alias("open"),
+        F.max(F.col("price")).alias("high"),
+        F.min(F.col("price")).alias("low"),
+        F.max(key).alias("close_key"),
+        F.max_by(F.col("price"), key).alias("close"),
+        F.max(F.col("ts_sec").isNull()).alias("bad"),
+    )
+
+
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial bucket aggregates of the same bucket into one."""
+    return partials.groupBy(*keys, *PARTIAL_KEYS).agg(
+        F.min("open_key").alias("open_key"),
+        F.min_by("open", "open_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("close_key").alias("close_key"),
+        F.max_by("close", "close_key").alias("close"),
+        F.max("bad").alias("bad"),
+    )
+
+
+def front_bars_from_partials(
+    partials: DataFrame,
     keys: list[str],
-    width_seconds: int,
-    products: tuple[str, ...] | None,
     reject_malformed: bool = True,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """Front-month bars per key and bucket, computed from one scan and one shuffle.
+    """Front-month bars from bucket aggregates: pick each key's smallest all-digit expiry.
 
-    Bars are aggregated for every all-digit outright expiry first; the front month and
-    the rejection flag are then read off that aggregate, which is far smaller than the
-    lines. Returns ``keys``, ``front_expiry``, ``bucket`` and the OHLC columns.
+    The front month and the rejection flag are read off the aggregate, which is far
+    smaller than the lines, and joined back to it. Returns ``keys``, ``front_expiry``,
+    ``bucket`` and the OHLC columns.
     """
-    cand = outright_candidates(ticks, products)
-    per_expiry = bucket_bars(cand, [*keys, "expiry_num", "expiry"], width_seconds)
     fronts = front_months(
-        per_expiry.select(
+        partials.select(
             *keys,
             "expiry_num",
             "expiry",
@@ -88,7 +120,7 @@ def front_month_bars(
     )
     if reject_malformed:
         fronts = fronts.where(~F.col("front_bad"))
-    bars = per_expiry.join(
+    bars = partials.join(
         fronts.withColumnRenamed("front_expiry", "expiry").drop("front_bad"),
         [*keys, "expiry"],
     ).where(F.col("bucket").isNotNull())
@@ -105,6 +137,20 @@ def front_month_bars(
     )
 
 
+def front_month_bars(
+    ticks: DataFrame,
+    keys: list[str],
+    width_seconds: int,
+    products: tuple[str, ...] | None,
+    reject_malformed: bool = True,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Front-month bars per key and bucket from typed ticks: one shuffle of the lines."""
+    cand = outright_candidates(ticks, products)
+    partials = bucket_partials(cand, keys, width_seconds)
+    return front_bars_from_partials(partials, keys, reject_malformed, keep_empty)
+
+
 def label(bucket: Column, width_seconds: int, end: bool) -> Column:
     """Naive timestamp label of a bucket: its end (start plus width) or its start."""
     return seconds_to_timestamp(bucket + F.lit(width_seconds) if end else bucket)
