@@ -78,13 +78,7 @@ def tick_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
 
 def tick_seconds(date_col: Column | str, time_col: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of the same naive timestamp, as a long."""
-    d, t = _c(date_col), _c(time_col)
-    ok, year, month, day, hour, minute, sec = _tick_parts(d, t)
-    the_day = _ymd(year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.when(
-        ok & the_day.isNotNull(),
-        F.unix_date(the_day).cast("long") * 86400 + hour * 3600 + minute * 60 + sec,
-    )
+    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), tick_timestamp(date_col, time_col))
 
 
 def seconds_to_timestamp(col: Column | str) -> Column:

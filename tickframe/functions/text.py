@@ -28,8 +28,9 @@ def strip_parentheses(col: Column | str) -> Column:
 def archive_date(col: Column | str) -> Column:
     """Trading day of an archive named like ``Daily_2024_10_23.zip``."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_extract(c, r"(\d{4}_\d{2}_\d{2})", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy_MM_dd")
+    pattern = r"([0-9]{4})_([0-9]{2})_([0-9]{2})"
+    parts = [F.regexp_extract(c, pattern, i).try_cast("int") for i in (1, 2, 3)]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def format_double(col: Column | str) -> Column:

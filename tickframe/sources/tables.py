@@ -17,6 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the session has cores over all of them.
+
+    A small table stored as one row group scans in one task, and all the per-row parsing
+    after it would run there too. Large tables already arrive in many splits and are
+    left alone, so no shuffle is added where the input is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed parquet table; later selections and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
