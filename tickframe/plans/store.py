@@ -356,3 +356,46 @@ STORED_SNAPSHOT_DATES_SQL = """
 SELECT date, count(*) AS copies, CAST(max(len(contracts)) AS INT) AS contracts
 FROM oi_store GROUP BY date
 """
+
+
+def index_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index payload: its feed, rows it delivered, and new dates the load took from it.
+
+    A new date's prices come from the price payload fetched last that holds the date,
+    and its total return likewise; each such payload is credited with that date.
+    """
+    from tickframe.plans.feeds import (
+        PRICE_FEED,
+        RETURN_FEED,
+        feed_payloads,
+        index_prices,
+        total_return,
+    )
+    from tickframe.sources.json_payloads import latest_fetch_per
+
+    responses = api(spark, data_dir)
+    payloads = feed_payloads(responses, PRICE_FEED).unionByName(
+        feed_payloads(responses, RETURN_FEED)
+    ).select("payload_id", "feed")
+    prices, tri = index_prices(responses), total_return(responses)
+    read = (
+        prices.select("payload_id")
+        .unionByName(tri.select("payload_id"))
+        .groupBy("payload_id")
+        .agg(F.count("*").alias("rows_read"))
+    )
+    stored = read_table(spark, data_dir, INDEX_STORE).select("date")
+    new = loadable_index_rows(responses).select("date").join(stored, "date", "left_anti")
+    sources = (
+        latest_fetch_per(prices, ["date"], ["open"]).select("date", "payload_id")
+        .unionByName(latest_fetch_per(tri, ["date"], ["tri_close"]).select("date", "payload_id"))
+    )
+    written = sources.join(new, "date", "left_semi").groupBy("payload_id").agg(
+        F.count("*").alias("rows_written")
+    )
+    return payloads.join(read, "payload_id", "left").join(written, "payload_id", "left").select(
+        "payload_id",
+        "feed",
+        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
+    )
