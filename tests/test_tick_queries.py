@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows, same_rows
-from tickframe.plans import bars, ticks
+from tickframe.plans import bars, rpt, ticks
 
 CASES = [
     (bars.ticks_to_bars, bars.FRONT_MONTH_MINUTE_BARS_SQL),
@@ -21,6 +21,9 @@ CASES = [
     (ticks.preview_ticks, ticks.PREVIEW_TICKS_SQL),
     (ticks.tick_date_anomalies, ticks.TICK_DATE_ANOMALIES_SQL),
     (ticks.backfill_manifest, ticks.BACKFILL_MANIFEST_SQL),
+    (rpt.parse_rpt_lines, rpt.PARSE_RPT_LINES_SQL),
+    (rpt.rpt_to_bars, rpt.RPT_TO_BARS_SQL),
+    (rpt.rpt_front_month_bars, rpt.RPT_FRONT_MONTH_BARS_SQL),
 ]
 
 

@@ -80,3 +80,55 @@ def rpt_front_month_bars(spark: SparkSession, data_dir: str, symbol: str = "TX")
         "low",
         "close",
     )
+
+
+# Typed RPT lines in DuckDB SQL: six comma fields of the stripped line, header skipped.
+RPT_FIELDS_SQL = """
+f AS (
+  SELECT line_id, archive, line_no, string_split(trim(line, ' \t\r\n'), ',') AS c FROM rpt_lines
+  WHERE line_no > 0
+), typed AS (
+  SELECT line_id, archive, line_no, trim(c[2]) AS product, trim(c[3]) AS expiry,
+         CASE WHEN regexp_matches(c[1], '^[0-9]{8}$') AND regexp_matches(c[4], '^[0-9]{6}$')
+              THEN try_strptime(c[1] || c[4], '%Y%m%d%H%M%S') END AS ts,
+         TRY_CAST(trim(c[5]) AS DOUBLE) AS price,
+         CASE WHEN regexp_matches(trim(c[6]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(c[6]) AS BIGINT) END
+           AS quantity
+  FROM f
+)"""
+
+# Typed trades from the positional RPT lines.
+PARSE_RPT_LINES_SQL = f"""
+WITH {RPT_FIELDS_SQL.strip()}
+SELECT line_id, archive, line_no, product, expiry, ts, price, quantity FROM typed
+"""
+
+# Start-labelled TX minute bars in file order, archives with an unreadable time dropped.
+RPT_TO_BARS_SQL = f"""
+WITH {RPT_FIELDS_SQL.strip()},
+k AS (SELECT * FROM typed WHERE product = 'TX'),
+ok AS (SELECT archive FROM k GROUP BY archive HAVING count(*) = count(ts))
+SELECT archive, strftime(date_trunc('minute', ts), '%Y/%m/%d') AS bar_date,
+       strftime(date_trunc('minute', ts), '%H%M') AS bar_time,
+       first(price ORDER BY line_no) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY line_no) FILTER (WHERE price IS NOT NULL) AS close
+FROM k JOIN ok USING (archive)
+GROUP BY archive, date_trunc('minute', ts)
+"""
+
+# End-labelled front-month TX minute bars from RPT lines, by the flagship's rules.
+RPT_FRONT_MONTH_BARS_SQL = f"""
+WITH {RPT_FIELDS_SQL.strip()},
+c AS (SELECT *, TRY_CAST(expiry AS DECIMAL(38, 0)) AS n FROM typed
+      WHERE product = 'TX' AND expiry NOT LIKE '%/%' AND regexp_matches(expiry, '^[0-9]+$')),
+fr AS (SELECT archive, min(n) AS n FROM c GROUP BY archive),
+k AS (SELECT c.* FROM c JOIN fr USING (archive, n)),
+ok AS (SELECT archive FROM k GROUP BY archive HAVING count(*) = count(ts))
+SELECT archive, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS bar_end,
+       first(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS close
+FROM k JOIN ok USING (archive)
+GROUP BY archive, date_trunc('minute', ts) HAVING count(price) > 0
+"""
