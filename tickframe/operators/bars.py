@@ -145,9 +145,15 @@ def front_month_bars(
     reject_malformed: bool = True,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """Front-month bars per key and bucket from typed ticks: one shuffle of the lines."""
+    """Front-month bars per key and bucket from typed ticks, in one pass over the lines.
+
+    The lines shuffle once, into per-bucket partial aggregates for every candidate
+    expiry. Those are checkpointed into the shared checkpoint folder, and the front
+    month and rejection flag are read off them: many trades share a bucket, so the
+    aggregate is far smaller than the lines and the lines are scanned only once.
+    """
     cand = outright_candidates(ticks, products)
-    partials = bucket_partials(cand, keys, width_seconds)
+    partials = bucket_partials(cand, keys, width_seconds).checkpoint(eager=True)
     return front_bars_from_partials(partials, keys, reject_malformed, keep_empty)
 
 

@@ -54,8 +54,12 @@ def is_outright(expiry: Column) -> Column:
 
 
 def expiry_number(expiry: Column) -> Column:
-    """An expiry made only of digits, as a number; weekly codes such as 202410W4 give null."""
-    return F.when(expiry.rlike(r"^[0-9]+$"), expiry.try_cast("decimal(38,0)"))
+    """An expiry made only of digits, as a number; weekly codes such as 202410W4 give null.
+
+    Held as a long (up to 18 digits, far beyond the six of a ``yyyyMM`` code), so
+    aggregates keyed on it stay hash aggregates.
+    """
+    return F.when(expiry.rlike(r"^[0-9]{1,18}$"), expiry.try_cast("long"))
 
 
 def outright_candidates(ticks: DataFrame, products: tuple[str, ...] | None) -> DataFrame:

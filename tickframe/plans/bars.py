@@ -45,7 +45,7 @@ typed AS (
 # Front-month lines per archive (and product when KEYS says so) in DuckDB SQL.
 FRONT_LINES_SQL = """
 cand AS (
-  SELECT *, TRY_CAST(expiry AS DECIMAL(38, 0)) AS expiry_num FROM typed
+  SELECT *, TRY_CAST(expiry AS BIGINT) AS expiry_num FROM typed
   WHERE product IS NOT NULL AND expiry NOT LIKE '%/%' AND regexp_matches(expiry, '^[0-9]+$')
 ), front AS (
   SELECT archive_date, product, min(expiry_num) AS fnum FROM cand GROUP BY archive_date, product

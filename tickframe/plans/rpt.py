@@ -120,7 +120,7 @@ GROUP BY archive, date_trunc('minute', ts)
 # End-labelled front-month TX minute bars from RPT lines, by the flagship's rules.
 RPT_FRONT_MONTH_BARS_SQL = f"""
 WITH {RPT_FIELDS_SQL.strip()},
-c AS (SELECT *, TRY_CAST(expiry AS DECIMAL(38, 0)) AS n FROM typed
+c AS (SELECT *, TRY_CAST(expiry AS BIGINT) AS n FROM typed
       WHERE product = 'TX' AND expiry NOT LIKE '%/%' AND regexp_matches(expiry, '^[0-9]+$')),
 fr AS (SELECT archive, min(n) AS n FROM c GROUP BY archive),
 k AS (SELECT c.* FROM c JOIN fr USING (archive, n)),
