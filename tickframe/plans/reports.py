@@ -105,7 +105,14 @@ def ok_pages(p: DataFrame, feed: str | None = None) -> DataFrame:
 
 
 def table_rows(ok: DataFrame) -> DataFrame:
-    """Body rows of the first table of each page, numbered from 1 in page order."""
+    """Body rows of the first table of each page, numbered from 1 in page order.
+
+    The rows are checkpointed once parsed: jobs read them more than once (to pick a
+    page per date, then to keep its rows), and the HTML parse runs in Python.
+    """
+    from tickframe.workspace import shared_root
+
+    shared_root(ok.sparkSession)
     parsed = ok.select(
         "payload_id",
         "feed",
@@ -119,7 +126,7 @@ def table_rows(ok: DataFrame) -> DataFrame:
         "request_date",
         "fetched_at",
         F.posexplode("rows").alias("row_no", "cells"),
-    ).withColumn("row_no", (F.col("row_no") + 1).cast("int"))
+    ).withColumn("row_no", (F.col("row_no") + 1).cast("int")).checkpoint(eager=True)
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import format_double
+from tickframe.workspace import ship_package
 
 # Byte-order mark that leads the first header name of an exported CSV.
 BOM = "\ufeff"
@@ -85,6 +86,7 @@ def write_named_files(spark: SparkSession, files: DataFrame, folder: str) -> int
 
     A file of the same name is replaced. Returns the number of files written.
     """
+    ship_package(spark)
     staging = f"{folder.rstrip('/')}/../_staging/{uuid.uuid4().hex}"
     done = files.select("file_name", "content").mapInPandas(
         _writer(_uri(folder), _uri(staging)), "file_name string, bytes long"

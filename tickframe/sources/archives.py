@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import strip_ws
+from tickframe.workspace import ship_package
 
 ARCHIVE_LINES = (
     "archive string, member string, encoding string, line_no long, line string, error string"
@@ -90,6 +91,7 @@ def archive_lines(
     encodings: tuple[str, ...] = ENCODINGS,
 ) -> DataFrame:
     """Numbered decoded lines (0 is the header) of every archive in a ``binaryFile`` frame."""
+    ship_package(binaries.sparkSession)
     sfx = tuple(s.lower() for s in suffixes)
 
     def run(batches):

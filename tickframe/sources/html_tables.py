@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tickframe.workspace import ship_package
+
 ROWS = ArrayType(ArrayType(StringType()))
 
 
@@ -151,6 +153,7 @@ def first_table_rows(body: Column | str) -> Column:
     Cell text has tags removed, entities decoded and surrounding white space trimmed.
     Null for a page without a table.
     """
+    ship_package()
     c = F.col(body) if isinstance(body, str) else body
     return _first_table_rows(c)
 
@@ -189,5 +192,6 @@ def keyword_table_rows(
     The first ``skip_rows`` rows are skipped, and only rows with at least ``min_cells``
     ``<td>`` cells are kept.
     """
+    ship_package()
     c = F.col(body) if isinstance(body, str) else body
     return _keyword_table_udf(tuple(keywords), skip_rows, min_cells)(c)

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickframe.workspace import ship_package
+
 DEFAULT_ENCODINGS = ("utf-8", "big5")
 
 DECODED = StructType(
@@ -42,6 +44,7 @@ def _decoder(encodings: tuple[str, ...]):
 
 def decode_text(body: Column | str, encodings: tuple[str, ...] = DEFAULT_ENCODINGS) -> Column:
     """Struct of the first encoding that decodes the whole body, and the text."""
+    ship_package()
     c = F.col(body) if isinstance(body, str) else body
     return _decoder(tuple(encodings))(c)
 

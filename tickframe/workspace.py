@@ -51,3 +51,36 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Python UDFs refer to their functions by module, so workers must import
+    ``tickframe``. When it is not installed on the executors, the package's source is
+    zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import tickframe
+
+    package = os.path.dirname(os.path.abspath(tickframe.__file__))
+    parent = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tickframe-py-"), "tickframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
