@@ -14,6 +14,12 @@ CASES = [
     (feeds.institutional_cash_flows, feeds.INSTITUTIONAL_CASH_FLOWS_SQL),
     (feeds.foreign_stock_flows, feeds.FOREIGN_STOCK_FLOWS_SQL),
     (feeds.put_call_ratio, feeds.PUT_CALL_RATIO_SQL),
+    (feeds.put_call_history, feeds.PUT_CALL_HISTORY_SQL),
+    (feeds.cash_flow_history, feeds.CASH_FLOW_HISTORY_SQL),
+    (feeds.foreign_flow_history, feeds.FOREIGN_FLOW_HISTORY_SQL),
+    (feeds.foreign_flows_top_net, feeds.FOREIGN_FLOWS_TOP_NET_SQL),
+    (feeds.index_row_checks, feeds.INDEX_ROW_CHECKS_SQL),
+    (feeds.require_both_feeds, feeds.REQUIRE_BOTH_FEEDS_SQL),
     (reports.classify_pages, reports.CLASSIFY_PAGES_SQL),
     (store.query_index_by_date, store.QUERY_INDEX_BY_DATE_SQL),
     (store.query_positions_by_date, store.QUERY_POSITIONS_BY_DATE_SQL),

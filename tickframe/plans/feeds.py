@@ -417,26 +417,45 @@ SELECT coalesce(a.date, b.date) AS date, open, high, low, close, tri_close
 FROM a FULL OUTER JOIN b ON a.date = b.date
 """
 
-# Daily amounts per institution, total row dropped, in DuckDB SQL.
-INSTITUTIONAL_CASH_FLOWS_SQL = f"""
-WITH {_rows_sql(CASH_FEED).strip()},
+def _whole_sql(cell: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(replace(trim({cell}), ',', ''), '^[+-]?[0-9]+$') "
+        f"THEN {_num_sql(cell, 'BIGINT')} END"
+    )
+
+
+# Typed institution rows of valid payloads (any bad amount rejects the payload), total row
+# dropped, with fetch time and row position, in DuckDB SQL.
+_CASH_ROWS_SQL = f"""
+{_rows_sql(CASH_FEED).strip()},
 t AS (
-  SELECT payload_id, query_key, cells[1] AS institution,
-         CASE WHEN regexp_matches(replace(trim(cells[2]), ',', ''), '^[+-]?[0-9]+$')
-              THEN {_num_sql('cells[2]', 'BIGINT')} END AS buy_amount,
-         CASE WHEN regexp_matches(replace(trim(cells[3]), ',', ''), '^[+-]?[0-9]+$')
-              THEN {_num_sql('cells[3]', 'BIGINT')} END AS sell_amount,
-         CASE WHEN regexp_matches(replace(trim(cells[4]), ',', ''), '^[+-]?[0-9]+$')
-              THEN {_num_sql('cells[4]', 'BIGINT')} END AS net_amount
+  SELECT payload_id, fetched_at, pos, CAST(strptime(query_key, '%Y%m%d') AS DATE) AS date,
+         cells[1] AS institution, {_whole_sql('cells[2]')} AS buy_amount,
+         {_whole_sql('cells[3]')} AS sell_amount, {_whole_sql('cells[4]')} AS net_amount
   FROM r
 ), bad AS (
   SELECT DISTINCT payload_id FROM t
   WHERE buy_amount IS NULL OR sell_amount IS NULL OR net_amount IS NULL
-)
-SELECT payload_id, CAST(strptime(query_key, '%Y%m%d') AS DATE), institution,
-       buy_amount, sell_amount, net_amount
-FROM t
-WHERE payload_id NOT IN (SELECT payload_id FROM bad) AND institution IS DISTINCT FROM '合計'
+), cash AS (
+  SELECT * FROM t
+  WHERE payload_id NOT IN (SELECT payload_id FROM bad) AND institution IS DISTINCT FROM '{TOTAL_LABEL}'
+)"""
+
+# Daily amounts per institution, total row dropped, in DuckDB SQL.
+INSTITUTIONAL_CASH_FLOWS_SQL = f"""
+WITH {_CASH_ROWS_SQL.strip()}
+SELECT payload_id, date, institution, buy_amount, sell_amount, net_amount FROM cash
+"""
+
+# Per date and institution, the amounts of the payload fetched last that holds them.
+CASH_FLOW_HISTORY_SQL = f"""
+WITH {_CASH_ROWS_SQL.strip()}
+SELECT date, institution,
+       arg_max(buy_amount, (fetched_at, payload_id, pos)),
+       arg_max(sell_amount, (fetched_at, payload_id, pos)),
+       arg_max(net_amount, (fetched_at, payload_id, pos)),
+       arg_max(payload_id, (fetched_at, payload_id, pos))
+FROM cash GROUP BY date, institution
 """
 
 # Foreign investors' rows, commas removed from the six cells, block-trade flag.
@@ -466,3 +485,83 @@ SELECT payload_id, CAST(make_timestamp(CAST(floor(pt.x / 86400000) * 86400000000
        arg_max(pt.y, pos)
 FROM r WHERE pt.x IS NOT NULL GROUP BY payload_id, date
 """
+
+# Foreign investors' rows of the payload fetched last for each date, in DuckDB SQL.
+_LATEST_FOREIGN_SQL = f"""
+{_rows_sql(FOREIGN_FEED).strip()},
+f AS (
+  SELECT payload_id, fetched_at, pos, CAST(strptime(query_key, '%Y%m%d') AS DATE) AS date,
+         replace(cells[2], ',', '') AS security_id, replace(cells[3], ',', '') AS security_name,
+         replace(cells[4], ',', '') AS buy_shares, replace(cells[5], ',', '') AS sell_shares,
+         replace(cells[6], ',', '') AS net_shares,
+         CASE WHEN cells[1] = '*' THEN 1 ELSE 0 END AS is_block_trade
+  FROM r
+), w AS (SELECT date, max((fetched_at, payload_id)) AS k FROM f GROUP BY date),
+latest AS (
+  SELECT f.* FROM f JOIN w ON f.date = w.date AND f.fetched_at = w.k[1] AND f.payload_id = w.k[2]
+)"""
+
+# Per date and security, the flows of the last fetch, as whole numbers.
+FOREIGN_FLOW_HISTORY_SQL = f"""
+WITH {_LATEST_FOREIGN_SQL.strip()},
+d AS (
+  SELECT date, security_id, arg_max(security_name, pos) AS security_name,
+         arg_max(buy_shares, pos) AS buy_shares, arg_max(sell_shares, pos) AS sell_shares,
+         arg_max(net_shares, pos) AS net_shares, arg_max(is_block_trade, pos) AS is_block_trade,
+         arg_max(payload_id, pos) AS payload_id
+  FROM latest GROUP BY date, security_id
+)
+SELECT date, security_id, security_name, {_whole_sql('buy_shares')}, {_whole_sql('sell_shares')},
+       {_whole_sql('net_shares')}, is_block_trade, payload_id
+FROM d
+"""
+
+# Per date, the ten largest net buys of the last fetch, ties by security id.
+FOREIGN_FLOWS_TOP_NET_SQL = f"""
+WITH {_LATEST_FOREIGN_SQL.strip()},
+n AS (SELECT *, {_whole_sql('net_shares')} AS net FROM latest),
+ranked AS (
+  SELECT date, security_id, security_name, net,
+         row_number() OVER (PARTITION BY date ORDER BY net DESC, security_id ASC) AS rank
+  FROM n WHERE net IS NOT NULL
+)
+SELECT date, rank, security_id, trim(security_name), net FROM ranked WHERE rank <= 10
+"""
+
+# Per date, the put/call ratio of the payload fetched last that holds it.
+PUT_CALL_HISTORY_SQL = f"""
+WITH pc(payload_id, date, ratio) AS ({PUT_CALL_RATIO_SQL}),
+f AS (SELECT payload_id, fetched_at FROM api_responses)
+SELECT date, arg_max(ratio, (fetched_at, payload_id)), arg_max(payload_id, (fetched_at, payload_id))
+FROM pc JOIN f USING (payload_id) GROUP BY date
+"""
+
+# Parsed index rows whose open, high, low and close disagree, in DuckDB SQL.
+INDEX_ROW_CHECKS_SQL = f"""
+WITH d(payload_id, date, open, high, low, close) AS ({INDEX_DAILY_SQL}),
+c AS (
+  SELECT *, CASE WHEN low > high THEN 'low_above_high'
+                 WHEN open < low OR open > high THEN 'open_outside'
+                 WHEN close < low OR close > high THEN 'close_outside' END AS problem
+  FROM d
+)
+SELECT * FROM c WHERE problem IS NOT NULL
+"""
+
+# Per requested month, the index payloads of each feed that gave rows, in DuckDB SQL.
+REQUIRE_BOTH_FEEDS_SQL = f"""
+WITH px(payload_id, date, open, high, low, close) AS ({INDEX_DAILY_SQL}),
+tr(payload_id, date, tri_close) AS ({TOTAL_RETURN_INDEX_SQL}),
+m AS (
+  SELECT payload_id, feed, left(query_key, 6) AS month FROM api_responses
+  WHERE feed IN ('{PRICE_FEED}', '{RETURN_FEED}')
+), c AS (
+  SELECT month,
+         count(DISTINCT CASE WHEN feed = '{PRICE_FEED}' AND payload_id IN (SELECT payload_id FROM px)
+                             THEN payload_id END) AS price_payloads,
+         count(DISTINCT CASE WHEN feed = '{RETURN_FEED}' AND payload_id IN (SELECT payload_id FROM tr)
+                             THEN payload_id END) AS return_payloads
+  FROM m GROUP BY month
+)
+SELECT month, price_payloads, return_payloads, price_payloads > 0 AND return_payloads > 0 FROM c
+"""

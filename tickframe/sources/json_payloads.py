@@ -85,9 +85,11 @@ def last_row_per(rows: DataFrame, keys: list[str], values: list[str]) -> DataFra
 def latest_fetch_per(rows: DataFrame, keys: list[str], values: list[str], id_col: str = "payload_id") -> DataFrame:
     """Within each key, the values from the payload fetched last (ties: larger id).
 
+    A key held twice by that payload takes its later row when the rows carry ``pos``.
     An aggregate rather than a window, so a key holding many rows combines map-side.
     """
-    order = F.struct(F.col("fetched_at"), F.col(id_col))
+    tie = [F.col("pos")] if "pos" in rows.columns else []
+    order = F.struct(F.col("fetched_at"), F.col(id_col), *tie)
     agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, id_col), order).alias("v"))
     return agg.select(*keys, *[F.col("v").getField(v).alias(v) for v in [*values, id_col]])
 
