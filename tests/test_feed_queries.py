@@ -24,6 +24,8 @@ CASES = [
     (store.query_index_by_date, store.QUERY_INDEX_BY_DATE_SQL),
     (store.query_positions_by_date, store.QUERY_POSITIONS_BY_DATE_SQL),
     (store.stored_snapshot_dates, store.STORED_SNAPSHOT_DATES_SQL),
+    (store.new_index_dates, store.NEW_INDEX_DATES_SQL),
+    (store.index_store_repair_candidates, store.INDEX_STORE_REPAIR_CANDIDATES_SQL),
 ]
 
 

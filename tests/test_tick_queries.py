@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows, same_rows
-from tickframe.plans import bars, rpt, ticks
+from tickframe.plans import bars, market, rpt, ticks
 
 CASES = [
     (bars.ticks_to_bars, bars.FRONT_MONTH_MINUTE_BARS_SQL),
@@ -13,6 +13,9 @@ CASES = [
     (bars.bars_all_products, bars.ALL_PRODUCT_MINUTE_BARS_SQL),
     (bars.ticks_floor_bars, bars.FLOOR_BARS_SQL),
     (bars.session_bars, bars.SESSION_BARS_SQL),
+    (bars.ticks_dense_bars, bars.DENSE_MINUTE_BARS_SQL),
+    (bars.continuous_front_series, bars.CONTINUOUS_FRONT_SERIES_SQL),
+    (market.futures_basis, market.FUTURES_BASIS_SQL),
     (ticks.front_month_by_archive, ticks.FRONT_MONTH_BY_ARCHIVE_SQL),
     (ticks.tick_line_repeats, ticks.TICK_LINE_REPEATS_SQL),
     (ticks.parse_tick_lines, ticks.PARSE_TICK_LINES_SQL),

@@ -107,6 +107,40 @@ FROM kept WHERE product = 'TX' AND ts IS NOT NULL
 GROUP BY 1, 2 HAVING count(price) > 0
 """
 
+# Every minute from each archive's first to last front-month TX trade, malformed times
+# left out, empty minutes null, in DuckDB SQL.
+DENSE_MINUTE_BARS_SQL = f"""
+WITH {TYPED_TICKS_SQL.strip()}, {FRONT_LINES_SQL.strip()},
+b AS (
+  SELECT archive_date, date_trunc('minute', ts) AS m,
+         first(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS open,
+         max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, line_no) FILTER (WHERE price IS NOT NULL) AS close
+  FROM kept WHERE product = 'TX' AND ts IS NOT NULL GROUP BY 1, 2
+), span AS (SELECT archive_date, min(m) AS lo, max(m) AS hi FROM b GROUP BY 1),
+g AS (
+  SELECT archive_date, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS m FROM span
+)
+SELECT g.archive_date, g.m, b.open, b.high, b.low, b.close
+FROM g LEFT JOIN b ON g.archive_date = b.archive_date AND g.m = b.m
+"""
+
+# Last front-month price per archive of TX, MTX and TMF, and whether the contract rolled
+# since the product's previous archive, in DuckDB SQL.
+CONTINUOUS_FRONT_SERIES_SQL = f"""
+WITH {TYPED_TICKS_SQL.strip()}, {FRONT_LINES_SQL.strip()},
+l AS (
+  SELECT archive_date, product, any_value(expiry) AS front_expiry,
+         arg_max(price, (ts, line_no)) AS last_price
+  FROM kept
+  WHERE product IN ('TX', 'MTX', 'TMF') AND ts IS NOT NULL AND price IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT archive_date, product, front_expiry, last_price,
+       lag(front_expiry) OVER (PARTITION BY product ORDER BY archive_date) <> front_expiry
+FROM l
+"""
+
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trade lines of every landed archive."""

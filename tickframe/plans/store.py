@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tickframe.functions import parse_slash_date
-from tickframe.plans.feeds import api, loadable_index_rows, merged_index
+from tickframe.plans.feeds import INDEX_HISTORY_MERGED_SQL, api, loadable_index_rows, merged_index
 from tickframe.plans.reports import (
     DAY_FEED,
     LARGE_COLUMNS,
@@ -399,3 +399,23 @@ def index_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
     )
+
+# Dates of the merged index feeds that the stored history lacks, in DuckDB SQL.
+NEW_INDEX_DATES_SQL = f"""
+WITH m AS ({INDEX_HISTORY_MERGED_SQL})
+SELECT DISTINCT date FROM m WHERE date NOT IN (SELECT date FROM index_store)
+"""
+
+# Stored dates with a null close or tri_close that the merged feeds can fill, in DuckDB SQL.
+INDEX_STORE_REPAIR_CANDIDATES_SQL = f"""
+WITH m AS ({INDEX_HISTORY_MERGED_SQL}),
+g AS (
+  SELECT date, bool_or(close IS NULL) AS close_gap, bool_or(tri_close IS NULL) AS tri_gap
+  FROM index_store GROUP BY date
+), c AS (
+  SELECT g.date, close_gap AND m.close IS NOT NULL AS missing_prices,
+         tri_gap AND m.tri_close IS NOT NULL AS missing_tri_close, m.close, m.tri_close
+  FROM g JOIN m ON g.date = m.date
+)
+SELECT * FROM c WHERE missing_prices OR missing_tri_close
+"""
