@@ -53,3 +53,32 @@ def test_bars_survive_repartitioning(spark, sf01_dir):
     lines = read_table(spark, sf01_dir, "tick_lines")
     shuffled = typed_ticks(lines.repartition(13))
     assert sorted(rows(bars.bars_from_ticks(shuffled))) == sorted(rows(bars.ticks_to_bars(spark, sf01_dir)))
+
+
+@pytest.mark.parametrize("which", ["sf01_dir", "odd_dir"])
+def test_price_quantiles_within_rank_error(spark, request, which):
+    """Each quantile is a kept price whose rank is within 1% of the trades of the exact rank."""
+    import bisect
+    import math
+
+    data_dir = request.getfixturevalue(which)
+    exact = duck(
+        data_dir,
+        f"""
+        WITH {bars.TYPED_TICKS_SQL.strip()}, {bars.FRONT_LINES_SQL.strip()},
+        d AS (SELECT DISTINCT line_id, archive_date, product, price FROM kept WHERE price IS NOT NULL)
+        SELECT archive_date, product, list(price ORDER BY price) FROM d GROUP BY 1, 2
+        """,
+    )
+    got = {(r.archive_date, r.product): r for r in ticks.approx_tick_price_quantiles(spark, data_dir).collect()}
+    assert len(got) == len(exact)
+    for archive_date, product, prices in exact:
+        r = got[(archive_date, product)]
+        n = len(prices)
+        assert r.trades == n
+        for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            lo = bisect.bisect_left(prices, v) + 1
+            hi = bisect.bisect_right(prices, v)
+            assert hi >= lo, f"{v} is not a kept price"
+            target = math.ceil(q * n)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n

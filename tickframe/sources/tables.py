@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TICK_LINES = "tick_lines"
 RPT_LINES = "rpt_lines"
@@ -23,10 +24,15 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one row group scans in one task, and all the per-row parsing
     after it would run there too. Large tables already arrive in many splits and are
     left alone, so no shuffle is added where the input is big.
+
+    Rows are hashed on the leading column (the line, payload or file id of the landed
+    tables) rather than dealt round-robin: a round-robin exchange first sorts every row
+    of the one scan task to stay repeatable on retry, and a later grouping on that id
+    can reuse the hash layout.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.col(df.columns[0]))
     return df
 
 
