@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,17 @@ def spread(df: DataFrame) -> DataFrame:
     tables) rather than dealt round-robin: a round-robin exchange first sorts every row
     of the one scan task to stay repeatable on retry, and a later grouping on that id
     can reuse the hash layout.
+
+    The spread rows are observed (a row count under a unique name): Catalyst pushes
+    filters through an exchange but not through an observation, so the parsing in later
+    filters runs after the spread on every core instead of in the few scan tasks.
+    Column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.col(df.columns[0]))
+        spread_rows = df.repartition(cores, F.col(df.columns[0]))
+        name = f"rows_spread_{uuid.uuid4().hex[:12]}"
+        return spread_rows.observe(name, F.count(F.lit(1)).alias("rows"))
     return df
 
 
