@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.tickframe.output.dir"
+SHIP_CONF = "spark.tickframe.shipPackage"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -61,13 +62,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
 
     Python UDFs refer to their functions by module, so workers must import
     ``tickframe``. When it is not installed on the executors, the package's source is
-    zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    zipped on the driver and distributed with ``SparkContext.addPyFile``; executors get
+    it from Spark's file server, never from the driver's folder. Set
+    ``spark.tickframe.shipPackage`` to ``false`` where the package is installed on
+    every executor.
     """
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
+    if spark.conf.get(SHIP_CONF, "true").lower() == "false":
+        return
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
