@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from tickframe.functions import seconds_to_timestamp
 from tickframe.operators.bars import (
     bucket_bars,
+    bucket_start,
     front_month_bars,
     label,
     ohlc_columns,
     order_key,
 )
-from tickframe.operators.ticks import MAIN_PRODUCT, front_month_lines, typed_ticks
+from tickframe.operators.ticks import (
+    MAIN_PRODUCT,
+    front_month_lines,
+    outright_candidates,
+    typed_ticks,
+)
 from tickframe.sources.tables import TICK_LINES, read_table
 
 MINUTE = 60
@@ -246,31 +252,42 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night-session and day-session OHLC of the front-month TX contract per archive.
 
     Night is 15:00:00 onwards or before 05:00:01. Lines with a malformed time are left
-    out. Minute bars are rolled up into sessions: a session opens with the open of its
-    earliest minute holding a price and closes with the close of its latest one.
+    out. One scan: TX outright lines are made distinct by ``line_id`` (copies are equal;
+    only the trade count needs this), minute bars are aggregated per archive, expiry and
+    session, and rolled up into sessions: a session opens with the open of its earliest
+    minute holding a price and closes with the close of its latest one. The front
+    expiry, decided over every outright TX line, is then picked from that small table.
     """
-    t = front_month_lines(
-        ticks(spark, data_dir), ["archive_date"], reject_malformed=False
-    ).where(F.col("ts_sec").isNotNull())
+    from pyspark.sql import Window
+
+    cand = outright_candidates(ticks(spark, data_dir), (MAIN_PRODUCT,))
     tod = F.col("ts_sec") % F.lit(86400)
     night = (tod >= F.lit(15 * 3600)) | (tod < F.lit(5 * 3600 + 1))
-    t = t.withColumn("session", F.when(night, F.lit("night")).otherwise(F.lit("day")))
-    minute = bucket_bars(t, ["archive_date", "session"], MINUTE)
-    priced = t.where(F.col("price").isNotNull()).groupBy("archive_date", "session").agg(
-        F.count_distinct("line_id").alias("trades")
+    session = F.when(F.col("ts_sec").isNotNull(), F.when(night, F.lit("night")).otherwise(F.lit("day")))
+    lines = cand.select(
+        "line_id", "archive_date", "expiry_num", "expiry", "ts_sec", "line_no", "price",
+        session.alias("session"),
+    ).dropDuplicates(["line_id"])
+    keys = ["archive_date", "expiry_num", "expiry", "session"]
+    bucket = bucket_start(F.col("ts_sec"), MINUTE)
+    key = order_key(F.col("ts_sec") - bucket, F.col("line_no"), F.col("price"))
+    minute = lines.groupBy(*keys, bucket.alias("bucket")).agg(
+        *ohlc_columns(F.col("price"), key), F.count("price").alias("trades")
     )
-    rolled = (
-        minute.where(F.col("open").isNotNull())
-        .groupBy("archive_date", "session")
-        .agg(
-            F.min_by("open", "bucket").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "bucket").alias("close"),
-        )
+    priced = F.when(F.col("open").isNotNull(), F.col("bucket"))
+    per_session = minute.groupBy(*keys).agg(
+        F.min_by("open", priced).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", priced).alias("close"),
+        F.sum("trades").alias("trades"),
     )
-    return rolled.join(priced, ["archive_date", "session"]).select(
-        "archive_date", "session", "open", "high", "low", "close", "trades"
+    expiry_key = F.struct("expiry_num", "expiry")
+    front = F.min(expiry_key).over(Window.partitionBy("archive_date"))
+    return (
+        per_session.withColumn("is_front", expiry_key == front)
+        .where(F.col("is_front") & F.col("session").isNotNull() & (F.col("trades") > 0))
+        .select("archive_date", "session", "open", "high", "low", "close", "trades")
     )
 
 
