@@ -294,28 +294,39 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last front-month price per archive for TX, MTX and TMF, and where the contract rolls.
 
-    ``rolled`` compares with the product's previous archive in this output. The window
-    runs over one row per archive and product, never over trade lines.
+    One scan: each archive, product and expiry keeps the close of its minutes and then
+    the close of its latest priced minute; the front expiry, decided over all outright
+    lines, is picked from that small table. ``rolled`` compares with the product's
+    previous archive in this output; that window runs over one row per archive and
+    product, never over trade lines.
     """
     from pyspark.sql import Window
 
-    keys = ["archive_date", "product"]
-    t = front_month_lines(
-        ticks(spark, data_dir), keys, products=("TX", "MTX", "TMF"), reject_malformed=False
-    ).where(F.col("ts_sec").isNotNull() & F.col("price").isNotNull())
-    minute = bucket_bars(t, [*keys, "expiry"], MINUTE)
-    last = minute.groupBy(*keys).agg(
-        F.max_by("close", "bucket").alias("last_price"),
-        F.first("expiry").alias("front_expiry"),
+    keys = ["archive_date", "product", "expiry_num", "expiry"]
+    cand = outright_candidates(ticks(spark, data_dir), ("TX", "MTX", "TMF"))
+    bucket = bucket_start(F.col("ts_sec"), MINUTE)
+    key = order_key(F.col("ts_sec") - bucket, F.col("line_no"), F.col("price"))
+    minute = cand.groupBy(*keys, bucket.alias("bucket")).agg(
+        F.max_by("price", key).alias("close")
+    )
+    per_expiry = minute.groupBy(*keys).agg(
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("bucket"))).alias("last_price")
+    )
+    expiry_key = F.struct("expiry_num", "expiry")
+    front = F.min(expiry_key).over(Window.partitionBy("archive_date", "product"))
+    last = (
+        per_expiry.withColumn("is_front", expiry_key == front)
+        .where(F.col("is_front") & F.col("last_price").isNotNull())
     )
     w = Window.partitionBy("product").orderBy("archive_date")
-    prev = F.lag("front_expiry").over(w)
+    prev = F.lag("expiry").over(w)
     return last.select(
-        *keys,
-        "front_expiry",
+        "archive_date",
+        "product",
+        F.col("expiry").alias("front_expiry"),
         "last_price",
         F.when(prev.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(prev != F.col("front_expiry"))
+        .otherwise(prev != F.col("expiry"))
         .alias("rolled"),
     )
 
