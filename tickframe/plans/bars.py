@@ -22,7 +22,6 @@ from tickframe.operators.bars import (
 )
 from tickframe.operators.ticks import (
     MAIN_PRODUCT,
-    front_month_lines,
     outright_candidates,
     typed_ticks,
 )
@@ -332,16 +331,31 @@ def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def futures_basis_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per accepted archive the front expiry and its last day-session price (08:45-13:45)."""
-    t = front_month_lines(ticks(spark, data_dir), ["archive_date"])
+    """Per accepted archive the front expiry and its last day-session price (08:45-13:45).
+
+    One scan: per archive and TX expiry, whether a line has a malformed time and the
+    last in-session price; the front expiry is then picked from that small table and
+    kept only when none of its lines has a malformed time.
+    """
+    from pyspark.sql import Window
+
+    keys = ["archive_date", "expiry_num", "expiry"]
+    cand = outright_candidates(ticks(spark, data_dir), (MAIN_PRODUCT,))
     day_start = F.unix_date("archive_date").cast("long") * F.lit(86400)
     offset = F.col("ts_sec") - day_start
     in_session = (offset >= F.lit(8 * 3600 + 45 * 60)) & (offset <= F.lit(13 * 3600 + 45 * 60))
     key = order_key(offset, F.col("line_no"), F.when(in_session, F.col("price")))
-    return t.groupBy("archive_date").agg(
-        F.first("expiry").alias("front_expiry"),
+    per_expiry = cand.groupBy(*keys).agg(
+        F.max(F.col("ts_sec").isNull()).alias("bad"),
         F.max_by("price", key).alias("tx_close"),
-    ).where(F.col("tx_close").isNotNull())
+    )
+    expiry_key = F.struct("expiry_num", "expiry")
+    front = F.min(expiry_key).over(Window.partitionBy("archive_date"))
+    return (
+        per_expiry.withColumn("is_front", expiry_key == front)
+        .where(F.col("is_front") & ~F.col("bad") & F.col("tx_close").isNotNull())
+        .select("archive_date", F.col("expiry").alias("front_expiry"), "tx_close")
+    )
 
 
 __all__ = [
