@@ -82,3 +82,29 @@ def test_price_quantiles_within_rank_error(spark, request, which):
             assert hi >= lo, f"{v} is not a kept price"
             target = math.ceil(q * n)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_landing_partitions_lines_and_quarantines_malformed_times(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # made-up typed lines: one malformed time, one line without an archive date
+    typed = spark.createDataFrame(
+        [
+            (1, dt.date(2024, 1, 2), 1, "TX", "202401", dt.datetime(2024, 1, 2, 8, 45), 1.0, 1, False, False),
+            (2, dt.date(2024, 1, 2), 2, "TX", "202401", None, 2.0, 1, False, False),
+            (3, dt.date(2024, 1, 3), 1, "MTX", "202401", dt.datetime(2024, 1, 3, 9, 0), None, None, False, True),
+            (4, None, 1, "TX", "202401", dt.datetime(2024, 1, 4, 9, 0), 3.0, 1, False, False),
+        ],
+        "line_id long, archive_date date, line_no long, product string, expiry string, "
+        "ts timestamp_ntz, price double, volume long, is_spread boolean, is_auction boolean",
+    )
+    trades, quarantine = str(tmp_path / "trades"), str(tmp_path / "quarantine")
+    ticks.land_typed_ticks(spark, typed, trades, quarantine)
+    landed = spark.read.schema(typed.schema).parquet(trades).select(*typed.columns)
+    assert sorted(rows(landed)) == sorted(rows(typed))
+    assert sorted(r.line_id for r in spark.read.parquet(quarantine).collect()) == [2]
+    dates = {p.name for p in tmp_path.joinpath("trades").iterdir() if p.name.startswith("archive_date=")}
+    assert "archive_date=2024-01-02" in dates and "archive_date=2024-01-03" in dates
+    assert landed.where(F.col("archive_date").isNull()).count() == 1
