@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,30 +64,36 @@ def repeated_lines(text: str) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def measurements(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The measurements of each text."""
+    texts = pc.fill_null(texts, "")
+    words, offsets = split_words(texts)
+    codes, distinct = word_codes(words)
+
+    def per_text(of_word: pa.Array) -> np.ndarray:
+        sums = np.cumsum(of_word.to_numpy(False)[codes] if len(codes) else [], dtype=np.int64)
+        return np.diff(np.concatenate([[0], sums])[offsets])
+
+    plain = texts.to_pylist()
+    lines = np.array([repeated_lines(text) for text in plain], dtype=np.int64).reshape(-1, 2)
+    return {
+        "n_words": np.diff(offsets),
+        "word_chars": per_text(pc.utf8_length(distinct)),
+        "n_symbols": np.array([sum(map(text.count, SYMBOLS)) for text in plain]),
+        "n_lines": lines[:, 0],
+        "n_dup_lines": lines[:, 1],
+        "n_repeat_words": repeated_window_words(codes, offsets, 5),
+        "n_upper_words": per_text(pc.utf8_is_upper(distinct)),
+    }
+
+
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Measurements of each text; the key column passes through."""
+    """Measurements of each text beside its key."""
     for part in text_slices(batches):
-        texts = pc.fill_null(part.column("text"), "")
-        words, offsets = split_words(texts)
-        codes, distinct = word_codes(words)
-        upper = pc.utf8_is_upper(distinct).to_numpy(False)
-        upper = np.concatenate([[0], np.cumsum(upper[codes] if len(codes) else [], dtype=np.int64)])
-        chars = pc.utf8_length(distinct).to_numpy(False)
-        chars = np.concatenate([[0], np.cumsum(chars[codes] if len(codes) else [], dtype=np.int64)])
-        plain = texts.to_pylist()
-        lines = np.array([repeated_lines(text) for text in plain], dtype=np.int64)
-        columns = {
-            "n_words": np.diff(offsets),
-            "word_chars": np.diff(chars[offsets]),
-            "n_symbols": np.array([sum(map(text.count, SYMBOLS)) for text in plain]),
-            "n_lines": lines[:, 0],
-            "n_dup_lines": lines[:, 1],
-            "n_repeat_words": repeated_window_words(codes, offsets, 5),
-            "n_upper_words": np.diff(upper[offsets]),
-        }
+        found = measurements(part.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [part.column(0), *(pa.array(columns[name], pa.int64()) for name in MEASURES)],
-            names=[part.schema.names[0], *MEASURES],
+            [part.column("key"), *(pa.array(found[name], pa.int64()) for name in MEASURES)],
+            names=["key", *MEASURES],
         )
 
 
@@ -162,8 +169,7 @@ def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            keys = pa.RecordBatch.from_arrays([part.column("text")] * 2, names=["key", "text"])
-            measured = next(measure(iter([keys]))).to_pandas()
+            measured = pd.DataFrame(measurements(part.column("text")))
             failed = sum(
                 measured.eval(failure).to_numpy().astype(np.int64) << bit
                 for bit, failure in enumerate(RULES.values())
