@@ -33,7 +33,9 @@ from tickframe.workspace import ship_package
 
 LENGTH = 50
 GRAM = 20
-SLICE = 2 << 20
+SLICE = 1 << 20
+#: Bytes of passages that are sorted together, where anchors allow.
+SORTED_BYTES = 2 << 20
 LAST = np.iinfo(np.int64).max
 
 BYTE_VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,8 +164,8 @@ def ask_passages(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     number, at = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     pick = lambda field: np.concatenate([getattr(p, field)[at[number == i]] for i, p in enumerate(pieces)])
     block = texts["block"][0].as_py()
-    names = ["bucket", "block", "contents", "counts", "lows", "texts"]
-    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    names = ["bucket", "block", "contents", "counts", "parts", "lows", "texts"]
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
     if not len(at):
         return table_of([], names, kinds)
     content, anchor, count = pick("content"), pick("anchor"), pick("count")
@@ -172,6 +174,7 @@ def ask_passages(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     low = np.full(len(distinct), LAST)
     np.minimum.at(low, of, key)
     bucket = (anchor[first] % np.uint64(buckets)).astype(np.int64)
+    part = (anchor[first] >> np.uint64(56)).astype(np.uint8)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = []
@@ -184,39 +187,69 @@ def ask_passages(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
                 start = piece.start[at[k]]
                 parts.append(piece.bytes[start : start + count[k] + LENGTH - 1].tobytes())
             rows.append(
-                (b, block, distinct[some].tobytes(), count[first[some]].astype(np.uint8).tobytes(), low[some].tobytes(), b"".join(parts))
+                (
+                    b,
+                    block,
+                    distinct[some].tobytes(),
+                    count[first[some]].astype(np.uint8).tobytes(),
+                    part[some].tobytes(),
+                    low[some].tobytes(),
+                    b"".join(parts),
+                )
             )
     return table_of(rows, names, kinds)
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of ranges, one range after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def lowest_per_string(text: np.ndarray, sizes: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """For each position where a 50-byte string starts, the smallest key of equal strings.
+
+    ``text`` holds passages of the given sizes, ``lowest`` the smallest key of each.
+    """
+    begins = np.cumsum(sizes) - sizes
+    starts = np.zeros(len(text), dtype=bool)
+    starts[spread(begins, sizes - LENGTH + 1)] = True
+    order = suffix_array(text, LENGTH)
+    order = order[starts[order]]
+    groups = np.flatnonzero(~equal_prefixes(text, order, LENGTH))
+    least = np.minimum.reduceat(np.repeat(lowest, sizes)[order], groups)
+    out = np.zeros(len(text), dtype=np.int64)
+    out[order] = np.repeat(least, np.diff(np.append(groups, len(order))))
+    return out
+
+
 def lowest_holders(table: pa.Table) -> pa.Table:
     """For every 50-byte string in the passages of a bucket, the smallest key that holds it."""
-    columns = {c: table[c].to_pylist() for c in ("bucket", "block", "contents", "counts", "lows", "texts")}
-    content = np.frombuffer(b"".join(columns["contents"]), np.uint64)
-    count = np.frombuffer(b"".join(columns["counts"]), np.uint8).astype(np.int64)
-    low = np.frombuffer(b"".join(columns["lows"]), np.int64)
-    text = np.frombuffer(b"".join(columns["texts"]), np.uint8)
+    read = lambda field, kind: np.frombuffer(b"".join(table[field].to_pylist()), kind)
+    content, low, text = read("contents", np.uint64), read("lows", np.int64), read("texts", np.uint8)
+    count = read("counts", np.uint8).astype(np.int64)
     size = count + LENGTH - 1
     begin = np.cumsum(size) - size
     # the same passage from several blocks is sorted once
     _, first, of = np.unique(content, return_index=True, return_inverse=True)
     lowest = np.full(len(first), LAST)
     np.minimum.at(lowest, of, low)
-    spread = lambda starts, sizes: np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    own = text[spread(begin[first], size[first])]
-    holder = np.repeat(lowest, size[first])
-    begins = np.cumsum(size[first]) - size[first]
-    window = np.zeros(len(own), dtype=bool)
-    window[spread(begins, count[first])] = True
-    order = suffix_array(own, LENGTH)
-    order = order[window[order]]
-    groups = np.flatnonzero(~equal_prefixes(own, order, LENGTH))
-    least = np.minimum.reduceat(holder[order], groups)
-    by_string = np.zeros(len(own), dtype=np.int64)
-    by_string[order] = np.repeat(least, np.diff(np.append(groups, len(order))))
+    # equal strings have equal anchors, so parts of the anchors' range are sorted apart
+    part = read("parts", np.uint8)[first]
+    order = np.argsort(part, kind="stable")
+    chunk = np.cumsum(np.bincount(part, size[first], 256)) // SORTED_BYTES
+    cuts = np.flatnonzero(np.diff(chunk[part[order]])) + 1
+    begins = np.zeros(len(first), dtype=np.int64)
+    by_string, at = [], 0
+    for some in np.split(order, cuts):
+        sizes = size[first[some]]
+        own = text[spread(begin[first[some]], sizes)]
+        begins[some] = at + np.cumsum(sizes) - sizes
+        by_string.append(lowest_per_string(own, sizes, lowest[some]))
+        at += len(own)
+    by_string = np.concatenate(by_string)
     rows = []
     at = 0
-    for bucket, block, contents in zip(columns["bucket"], columns["block"], columns["contents"]):
+    for bucket, block, contents in zip(*(table[c].to_pylist() for c in ("bucket", "block", "contents"))):
         n = len(contents) // 8
         some = of[at : at + n]
         rows.append((bucket, block, contents, by_string[spread(begins[some], count[at : at + n])].tobytes()))
@@ -277,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         blocks.cogroup(shared.groupBy("block"))
         .applyInArrow(
             lambda t, s: ask_passages(t, s, n),
-            "bucket int, block int, contents binary, counts binary, lows binary, texts binary",
+            "bucket int, block int, contents binary, counts binary, parts binary, lows binary, texts binary",
         )
         .groupBy("bucket")
         .applyInArrow(lowest_holders, "bucket int, block int, contents binary, holders binary")
