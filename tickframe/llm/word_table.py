@@ -3,7 +3,8 @@
 For tokenizers that drop white space, a text's ids are those of its words in order. The
 documents are dealt into blocks. Each block names its distinct words, every distinct word
 of the corpus is encoded once, and its ids return to the blocks that hold it, where they
-are put in place by word position.
+are put in place by word position. A block's question to a bucket of words and the answer
+are one compressed row each, in an order that both sides know.
 
 Null and empty texts have no ids and decode to the empty text. Every input row gives one
 row, repeated rows included.
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,6 @@ from tickframe.llm.tokens import tokenizer_file
 from tickframe.llm.words import split_words, text_slices
 from tickframe.workspace import ship_package
 
-#: Distinct words are passed on when a task has gathered this many bytes of them.
-GATHERED_BYTES = 48 << 20
-
 
 @functools.lru_cache(maxsize=2)
 def tokenizer(content: str) -> Tokenizer:
@@ -51,92 +48,124 @@ def pieces(content: str) -> np.ndarray:
     return table
 
 
-def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block in a task's rows."""
-    gathered: dict[int, list[pa.Array]] = {}
+def squeeze(data: bytes) -> bytes:
+    """Length and compressed bytes."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    """The bytes that ``squeeze`` compressed."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def distinct_words(texts: pa.Table, buckets: int) -> tuple[pa.Array, np.ndarray]:
+    """A block's distinct words by bucket, sorted within each, and the buckets' offsets."""
+    parts = text_slices(iter(texts.to_batches()))
+    lists = [pc.unique(split_words(part.column("text"))[0]) for part in parts]
+    words = pc.unique(pa.chunked_array(lists, pa.string()))
+    words = words.take(pc.sort_indices(words))
+    if not len(words):
+        return words, np.zeros(buckets + 1, dtype=np.int64)
+    bucket = (pd.util.hash_array(words.to_numpy(False), categorize=False) % buckets).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def ask(texts: pa.Table, buckets: int) -> pa.Table:
+    """One row per bucket with the distinct words that a block has there."""
+    words, cuts = distinct_words(texts, buckets)
+    rows = [
+        (i, squeeze("\n".join(words[a:b].to_pylist()).encode()))
+        for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist()))
+        if b > a
+    ]
+    block = texts["block"][0].as_py()
+    return pa.table(
+        {
+            "bucket": pa.array([i for i, _ in rows], pa.int32()),
+            "block": pa.array([block] * len(rows), pa.int32()),
+            "words": pa.array([w for _, w in rows], pa.binary()),
+        }
+    )
 
-    def give() -> Iterator[pa.RecordBatch]:
-        for block, lists in gathered.items():
-            words = pc.unique(pa.chunked_array(lists))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words), block), pa.int32()), words], names=["block", "word"]
-            )
-        gathered.clear()
 
-    size = 0
-    for part in text_slices(batches):
-        for block in pc.unique(part.column("block")).to_pylist():
-            texts = part.filter(pc.equal(part.column("block"), block)).column("text")
-            words = pc.unique(split_words(texts)[0])
-            gathered.setdefault(block, []).append(words)
-            size += words.nbytes
-        if size > GATHERED_BYTES:
-            yield from give()
-            size = 0
-    yield from give()
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ranges of an array, one after another."""
+    return values[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 def encode_words(content):
-    """A task that encodes every distinct word of its sorted rows once."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, last = tokenizer(content.value), (None, b"")
-        for part in text_slices(batches, "word", 1 << 20):
-            coded = part.column("word").dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            ids = [last[1]] if words[0] == last[0] else []
-            fresh = words[len(ids) :]
-            for found in coder.encode_batch_fast(fresh, add_special_tokens=False):
-                ids.append(np.array(found.ids, dtype="<u4").tobytes())
-            last = words[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("block"), part.column("word"), pa.array(ids, pa.binary()).take(coded.indices)],
-                names=["block", "word", "ids"],
-            )
+    """A step that encodes every distinct word of a bucket once and answers all blocks."""
+
+    def encode(table: pa.Table) -> pa.Table:
+        lists = [pa.array(unsqueeze(x).decode().split("\n")) for x in table["words"].to_pylist()]
+        coded = pa.concat_arrays(lists).dictionary_encode()
+        found = tokenizer(content.value).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
+        ids = [np.array(f.ids, dtype="<u4") for f in found]
+        sizes = np.array([len(x) for x in ids])
+        ids, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
+        codes = np.split(coded.indices.to_numpy(False), np.cumsum([len(x) for x in lists])[:-1])
+        return pa.table(
+            {
+                "bucket": table["bucket"],
+                "block": table["block"],
+                "sizes": pa.array([squeeze(sizes[c].astype("<u4").tobytes()) for c in codes], pa.binary()),
+                "ids": pa.array([squeeze(gather(ids, starts[c], sizes[c]).tobytes()) for c in codes], pa.binary()),
+            }
+        )
 
     return encode
 
 
-def place_ids(texts: pa.Table, words: pa.Table) -> Iterator[pa.RecordBatch]:
+def place_ids(texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """Put the ids of a block's words in the order of its texts."""
-    table = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    words, _ = distinct_words(texts, buckets)
+    rows = sorted(zip(*(answers[c].to_pylist() for c in ("bucket", "sizes", "ids"))))
+    read = lambda at: np.frombuffer(b"".join([unsqueeze(row[at]) for row in rows]), "<u4")
+    sizes, ids = read(1).astype(np.int64), read(2)
+    starts = np.cumsum(sizes) - sizes
+    out = []
     for part in text_slices(iter(texts.to_batches())):
         found, offsets = split_words(part.column("text"))
-        ids = [table[word] for word in found.to_pylist()]
-        rows = [b"".join(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(rows, pa.binary())], names=["key", "ids"])
+        coded = found.dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=words).to_numpy(False).astype(np.int64)
+        code = at[coded.indices.to_numpy(False)] if len(found) else np.zeros(0, np.int64)
+        placed = gather(ids, starts[code], sizes[code])
+        ends = 4 * np.concatenate([[0], np.cumsum(sizes[code])])[offsets]
+        column = pa.Array.from_buffers(
+            pa.binary(), part.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(placed)]
+        )
+        out.append(pa.RecordBatch.from_arrays([part.column("key"), column], names=["key", "ids"]))
+    return pa.Table.from_batches(out)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
     """Per document its key and ids (little-endian unsigned 32-bit integers)."""
     spark = docs.sparkSession
     ship_package(spark)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col(key).alias("key"),
         F.col("text").alias("text"),
-        F.pmod(F.xxhash64(F.col(key), F.length("text")), F.lit(blocks)).cast("int").alias("block"),
-    ).repartition(blocks, "block")
+        F.pmod(F.xxhash64(F.col(key), F.length("text")), F.lit(n)).cast("int").alias("block"),
+    ).repartition(n, "block")
     kind = rows.schema["key"].dataType.simpleString()
-    words = (
-        rows.mapInArrow(distinct_words, "block int, word string")
-        .repartition(blocks, "word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words(tokenizer_file(spark, tokenizer_path)), "block int, word string, ids binary")
+    blocks = rows.groupBy("block")
+    answers = (
+        blocks.applyInArrow(lambda texts: ask(texts, n), "bucket int, block int, words binary")
+        .groupBy("bucket")
+        .applyInArrow(
+            encode_words(tokenizer_file(spark, tokenizer_path)),
+            "bucket int, block int, sizes binary, ids binary",
+        )
     )
     return (
-        rows.groupBy("block")
-        .cogroup(words.groupBy("block"))
-        .applyInArrow(place_block, f"key {kind}, ids binary")
+        blocks.cogroup(answers.groupBy("block"))
+        .applyInArrow(lambda texts, found: place_ids(texts, found, n), f"key {kind}, ids binary")
         .withColumnRenamed("key", key)
     )
 
 
-def place_block(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """``place_ids`` for a whole block."""
-    return pa.Table.from_batches(place_ids(texts, words))
-
-
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids, special tokens included."""
     ship_package(encoded.sparkSession)
