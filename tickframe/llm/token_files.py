@@ -1,14 +1,10 @@
 """Token ids in compact files, and reading them back.
 
-Ids are numbered anew by their frequency over all documents, so frequent ids are small
-numbers. Each number takes one to four whole bytes. Its length stands apart as two bits in
-a control stream, and a reader finds where every number lies by a table lookup on control
-bytes.
-
-A file set is a folder with two Parquet tables. ``documents`` has one row per document in
-ascending order of its identifier: ``key``, ``n_tokens``, ``control``, ``data``, the range
-``part`` it was written in and ``before``, the ids of earlier documents there. ``ranks``
-has the token id of each rank.
+A file set is a Parquet folder with one row per block of documents, in ascending order of
+their identifiers. Within a block, ids are numbered anew by frequency, so frequent ids are
+small numbers. Each number takes one to four whole bytes. Its length stands apart as two
+bits in a control stream, and a reader finds where every number lies by a table lookup on
+control bytes. ``ranks`` holds the block's ids by frequency, so blocks are read alone.
 
 Null and empty texts hold only the end id. Repeated rows are written as often as they
 occur; rows without an identifier come first.
@@ -33,6 +29,10 @@ from tickframe.workspace import ship_package
 #: For each control byte, the lengths in bytes of the four numbers it stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 BYTES = np.arange(4)
+#: Ids in a block at least, if the range has as many.
+BLOCK_IDS = 1 << 20
+
+BLOCK_FIELDS = "part int, before bigint, n_tokens bigint, sizes array<bigint>, ranks binary, control binary, data binary"
 
 
 def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -54,40 +54,44 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def count_ids(content, end_id: int):
-    """A task that counts how often its texts use each id."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(content.value)
-        counts = np.zeros(encoder.size, dtype=np.int64)
-        for batch in text_slices(batches):
-            texts = batch.column("text").to_pylist()
-            ids = b"".join([encoder.encode(text or "") for text in texts])
-            counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=encoder.size)
-            counts[end_id] += len(texts)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
-
-    return count
+def block_row(keys: list[pa.Array], texts: list[bytes], part: int, before: int) -> pa.RecordBatch:
+    """One block: the keys of its documents and their ids."""
+    ids = np.frombuffer(b"".join(texts), "<u4")
+    counts = np.bincount(ids)
+    ranks = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), dtype=np.uint32)
+    rank_of[ranks] = np.arange(len(ranks))
+    control, data = pack_numbers(rank_of[ids])
+    keys = pa.concat_arrays(keys)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+            pa.array([part], pa.int32()),
+            pa.array([before], pa.int64()),
+            pa.array([len(ids)], pa.int64()),
+            pa.array([[len(text) // 4 for text in texts]], pa.list_(pa.int64())),
+            *(pa.array([x], pa.binary()) for x in (ranks.astype("<u4").tobytes(), control, data)),
+        ],
+        names=["keys", "part", "before", "n_tokens", "sizes", "ranks", "control", "data"],
+    )
 
 
-def write_ids(content, end_id: int, rank_of):
-    """A task that encodes texts in order and packs the frequency ranks of their ids."""
+def write_blocks(content, end_id: int):
+    """A task that encodes texts in order and gathers them to blocks."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = byte_encoder(content.value), 0
-        part, end = TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
-        for batch in text_slices(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                ids = np.frombuffer(encoder.encode(text or "") + end, "<u4")
-                rows.append((len(ids), *pack_numbers(rank_of.value[ids]), part, before))
-                before += len(ids)
-            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
-                names=["key", "n_tokens", "control", "data", "part", "before"],
-            )
+        encoder, end = byte_encoder(content.value), end_id.to_bytes(4, "little")
+        part, before, size = TaskContext.get().partitionId(), 0, 0
+        keys, texts = [], []
+        for batch in text_slices(batches, limit=1 << 20):
+            keys.append(batch.column("key"))
+            texts += [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
+            size = sum(map(len, texts)) // 4
+            if size >= BLOCK_IDS:
+                yield block_row(keys, texts, part, before)
+                before, keys, texts = before + size, [], []
+        if texts:
+            yield block_row(keys, texts, part, before)
 
     return write
 
@@ -95,57 +99,48 @@ def write_ids(content, end_id: int, rank_of):
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_path: str, key: str = "doc_id", end_id: int = 0
 ) -> None:
-    """Write the ids of all documents, each followed by the end id, below ``path``."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    content = tokenizer_file(spark, tokenizer_path)
+    """Write the ids of all documents, each followed by the end id, to the folder ``path``."""
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    # one row per id of the vocabulary, so this table is small whatever the corpus
-    counts = (
-        rows.select("text")
-        .mapInArrow(count_ids(content, end_id), "id bigint, n bigint")
-        .groupBy("id")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-        .sort_by([("n", "descending"), ("id", "ascending")])
-    )
-    id_of = counts["id"].to_numpy()
-    rank_of = np.zeros(int(id_of.max(initial=0)) + 1, dtype=np.uint32)
-    rank_of[id_of] = np.arange(len(id_of))
-    spark.createDataFrame(
-        pa.table({"rank": np.arange(len(id_of)), "id": id_of}), "rank bigint, id bigint"
-    ).coalesce(1).write.parquet(f"{path}/ranks")
     (
         rows.repartitionByRange("key")
         .sortWithinPartitions("key")
         .mapInArrow(
-            write_ids(content, end_id, spark.sparkContext.broadcast(rank_of)),
-            f"key {kind}, n_tokens bigint, control binary, data binary, part int, before bigint",
+            write_blocks(tokenizer_file(docs.sparkSession, tokenizer_path), end_id),
+            f"keys array<{kind}>, {BLOCK_FIELDS}",
         )
-        .write.parquet(f"{path}/documents")
+        .write.parquet(path)
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a file set: key, start, n_tokens and ids (little-endian, 32 bits each)."""
-    ship_package(spark)
-    ranks = spark.read.parquet(f"{path}/ranks").toArrow()
-    by_rank = np.zeros(ranks.num_rows, dtype="<u4")
-    by_rank[ranks["rank"].to_numpy()] = ranks["id"].to_numpy()
-    id_of = spark.sparkContext.broadcast(by_rank)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "data"):
-            packed = zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")))
-            ids = [id_of.value[unpack_numbers(*row)].tobytes() for row in packed]
-            kept = [batch.column(c) for c in ("key", "part", "before", "n_tokens")]
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block with their ids and their place in the block's range."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            ranks = np.frombuffer(row["ranks"].as_py(), "<u4")
+            sizes = row["sizes"].values.to_numpy()
+            ids = ranks[unpack_numbers(row["control"].as_py(), row["data"].as_py(), int(sizes.sum()))]
+            begins = np.cumsum(sizes) - sizes
+            texts = [ids[a : a + n].tobytes() for a, n in zip(begins.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(ids, pa.binary())], names=["key", "part", "before", "n_tokens", "ids"]
+                [
+                    row["keys"].values,
+                    pa.array(np.full(len(sizes), row["part"].as_py()), pa.int32()),
+                    pa.array(begins + row["before"].as_py(), pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(texts, pa.binary()),
+                ],
+                names=["key", "part", "before", "n_tokens", "ids"],
             )
 
-    files = spark.read.parquet(f"{path}/documents")
-    kind = files.schema["key"].dataType.simpleString()
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a file set: key, start, n_tokens and ids (little-endian, 32 bits each)."""
+    ship_package(spark)
+    files = spark.read.parquet(path)
+    kind = files.schema["keys"].dataType.elementType.simpleString()
     # one row per written range, so a single ordered pass over them is small
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
@@ -154,7 +149,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     )
     return (
-        files.mapInArrow(read, f"key {kind}, part int, before bigint, n_tokens bigint, ids binary")
+        files.mapInArrow(read_blocks, f"key {kind}, part int, before bigint, n_tokens bigint, ids binary")
         .join(F.broadcast(ranges), "part")
         .select("key", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
     )

@@ -1,8 +1,7 @@
-"""Byte-level BPE ids of whole texts, with a bounded table of pieces already encoded.
+"""Byte-level BPE ids of whole texts.
 
 Gives the ids of the tokenizers library for a byte-level BPE file whose ids rise in merge
-order. Such a vocabulary splits a text before every space that follows a character, so the
-pieces between spaces are encoded apart and their ids are joined.
+order, several times as fast.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import SparkSession
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Pieces remembered per Python process before the table starts afresh.
-REMEMBERED = 400_000
-
 
 def tokenizer_file(spark: SparkSession, path: str):
     """A tokenizer file's content as a broadcast value: a vocabulary, a few MB at most."""
@@ -50,27 +46,10 @@ class ByteEncoder:
         self.encoding = tiktoken.Encoding(
             "byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
-        known, out = self.known, []
-        first, *rest = text.split(" ")
-        for piece in (first, *[" " + piece for piece in rest]):
-            ids = known.get(piece)
-            if ids is None:
-                if piece[:1] == " " and (len(piece) == 1 or piece[1].isspace()):
-                    return self.ids(text)  # runs of white space are split as a whole
-                ids = self.ids(piece) if piece else b""
-                if len(piece) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
