@@ -28,6 +28,10 @@ from tickframe.llm.tokens import tokenizer_file
 from tickframe.llm.words import split_words, text_slices
 from tickframe.workspace import ship_package
 
+CODEC = pa.Codec("zstd", compression_level=6)
+#: Bytes of text whose ids are put in place at a time.
+PLACED_BYTES = 2 << 20
+
 
 @functools.lru_cache(maxsize=2)
 def tokenizer(content: str) -> Tokenizer:
@@ -50,17 +54,28 @@ def pieces(content: str) -> np.ndarray:
 
 def squeeze(data: bytes) -> bytes:
     """Length and compressed bytes."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + CODEC.compress(data, asbytes=True)
 
 
 def unsqueeze(data: bytes) -> bytes:
     """The bytes that ``squeeze`` compressed."""
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return CODEC.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def squeeze_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers: all lowest bytes first, so that alike bytes lie together."""
+    return squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unsqueeze_numbers(data: bytes) -> np.ndarray:
+    """The numbers that ``squeeze_numbers`` compressed."""
+    planes = np.frombuffer(unsqueeze(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
 def distinct_words(texts: pa.Table, buckets: int) -> tuple[pa.Array, np.ndarray]:
     """A block's distinct words by bucket, sorted within each, and the buckets' offsets."""
-    parts = text_slices(iter(texts.to_batches()))
+    parts = text_slices(iter(texts.to_batches()), limit=PLACED_BYTES)
     lists = [pc.unique(split_words(part.column("text"))[0]) for part in parts]
     words = pc.unique(pa.chunked_array(lists, pa.string()))
     words = words.take(pc.sort_indices(words))
@@ -109,8 +124,8 @@ def encode_words(content):
             {
                 "bucket": table["bucket"],
                 "block": table["block"],
-                "sizes": pa.array([squeeze(sizes[c].astype("<u4").tobytes()) for c in codes], pa.binary()),
-                "ids": pa.array([squeeze(gather(ids, starts[c], sizes[c]).tobytes()) for c in codes], pa.binary()),
+                "sizes": pa.array([squeeze_numbers(sizes[c]) for c in codes], pa.binary()),
+                "ids": pa.array([squeeze_numbers(gather(ids, starts[c], sizes[c])) for c in codes], pa.binary()),
             }
         )
 
@@ -121,11 +136,11 @@ def place_ids(texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """Put the ids of a block's words in the order of its texts."""
     words, _ = distinct_words(texts, buckets)
     rows = sorted(zip(*(answers[c].to_pylist() for c in ("bucket", "sizes", "ids"))))
-    read = lambda at: np.frombuffer(b"".join([unsqueeze(row[at]) for row in rows]), "<u4")
+    read = lambda at: np.concatenate([np.zeros(0, "<u4"), *(unsqueeze_numbers(row[at]) for row in rows)])
     sizes, ids = read(1).astype(np.int64), read(2)
     starts = np.cumsum(sizes) - sizes
     out = []
-    for part in text_slices(iter(texts.to_batches())):
+    for part in text_slices(iter(texts.to_batches()), limit=PLACED_BYTES):
         found, offsets = split_words(part.column("text"))
         coded = found.dictionary_encode()
         at = pc.index_in(coded.dictionary, value_set=words).to_numpy(False).astype(np.int64)
