@@ -9,7 +9,7 @@ carry the same price and key, so they change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import seconds_to_timestamp
@@ -105,25 +105,17 @@ def front_bars_from_partials(
 ) -> DataFrame:
     """Front-month bars from bucket aggregates: pick each key's smallest all-digit expiry.
 
-    The front month and the rejection flag are read off the aggregate, which is far
-    smaller than the lines, and joined back to it. Returns ``keys``, ``front_expiry``,
+    The front month and the rejection flag are read off the aggregate by windows over a
+    key's buckets, a few thousand rows at most. Returns ``keys``, ``front_expiry``,
     ``bucket`` and the OHLC columns.
     """
-    fronts = front_months(
-        partials.select(
-            *keys,
-            "expiry_num",
-            "expiry",
-            F.when(~F.col("bad"), F.lit(0)).alias("ts_sec"),
-        ),
-        keys,
+    by_key, by_expiry = Window.partitionBy(*keys), Window.partitionBy(*keys, "expiry")
+    front = F.min(F.struct("expiry_num", "expiry")).over(by_key)
+    bars = partials.withColumns({"front": front, "front_bad": F.max("bad").over(by_expiry)}).where(
+        (F.col("expiry") == F.col("front.expiry")) & F.col("bucket").isNotNull()
     )
     if reject_malformed:
-        fronts = fronts.where(~F.col("front_bad"))
-    bars = partials.join(
-        fronts.withColumnRenamed("front_expiry", "expiry").drop("front_bad"),
-        [*keys, "expiry"],
-    ).where(F.col("bucket").isNotNull())
+        bars = bars.where(~F.col("front_bad"))
     if not keep_empty:
         bars = bars.where(F.col("open").isNotNull())
     return bars.select(
@@ -147,13 +139,11 @@ def front_month_bars(
 ) -> DataFrame:
     """Front-month bars per key and bucket from typed ticks, in one pass over the lines.
 
-    The lines shuffle once, into per-bucket partial aggregates for every candidate
-    expiry. Those are checkpointed into the shared checkpoint folder, and the front
-    month and rejection flag are read off them: many trades share a bucket, so the
-    aggregate is far smaller than the lines and the lines are scanned only once.
+    The lines shuffle once, into aggregates per bucket of every candidate expiry, and the
+    front month and the rejection flag are read off those.
     """
     cand = outright_candidates(ticks, products)
-    partials = bucket_partials(cand, keys, width_seconds).checkpoint(eager=True)
+    partials = bucket_partials(cand, keys, width_seconds)
     return front_bars_from_partials(partials, keys, reject_malformed, keep_empty)
 
 

@@ -54,12 +54,14 @@ def is_outright(expiry: Column) -> Column:
 
 
 def expiry_number(expiry: Column) -> Column:
-    """An expiry made only of digits, as a number; weekly codes such as 202410W4 give null.
+    """A key that orders all-digit expiries by number; weekly codes such as 202410W4 give null.
 
-    Held as a long (up to 18 digits, far beyond the six of a ``yyyyMM`` code), so
-    aggregates keyed on it stay hash aggregates.
+    The count of digits stands before the digits, so numbers of any length compare.
     """
-    return F.when(expiry.rlike(r"^[0-9]{1,18}$"), expiry.try_cast("long"))
+    digits = F.ltrim(expiry, F.lit("0"))
+    return F.when(
+        expiry.rlike(r"^[0-9]+$"), F.concat(F.lpad(F.length(digits).cast("string"), 9, "0"), digits)
+    )
 
 
 def outright_candidates(ticks: DataFrame, products: tuple[str, ...] | None) -> DataFrame:

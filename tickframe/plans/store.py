@@ -105,9 +105,8 @@ def query_by_date(
 ) -> DataFrame:
     """Rows in the range, earliest first, at most ``limit`` of them (0 or None: all)."""
     out = date_range(df, start, end)
-    if limit:
-        out = out.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(limit)
-    return out
+    out = out.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+    return out.limit(limit) if limit else out
 
 
 def query_index_by_date(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,14 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one data file (not only markers)."""
+    """True when the folder holds a data file: no marker and not part of an unfinished write."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return False
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        file = it.next().getPath()
+        if not file.getName().startswith(("_", ".")) and "/_temporary/" not in file.toString():
             return True
     return False
 
@@ -43,12 +45,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))
-
-
-def delete(spark: SparkSession, path: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system: Spark's default one where the path names none."""
     fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    uri = fs.makeQualified(p).toString()
+    return uri.replace("file:/", "file:///", 1) if re.match("file:/[^/]", uri) else uri

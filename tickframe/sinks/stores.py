@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.sinks.files import has_data, list_dirs
+from tickframe.sinks.files import exists, has_data, list_dirs
+from tickframe.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def append_new_dates(spark: SparkSession, incoming: DataFrame, store: DateStore)
     fresh = rows_for_new_dates(incoming, store.read(spark)).select(
         *[f.name for f in store.schema.fields]
     )
-    fresh = fresh.checkpoint(eager=True)
+    fresh = checkpointed(fresh)
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(store.appended)
@@ -85,7 +86,8 @@ class VersionedTable:
 
     def latest(self, spark: SparkSession) -> str | None:
         versions = [d for d in list_dirs(spark, self.root) if d.startswith("v=")]
-        versions = [v for v in versions if has_data(spark, f"{self.root}/{v}")]
+        # an unfinished write has files but no marker
+        versions = [v for v in versions if exists(spark, f"{self.root}/{v}/_SUCCESS")]
         return f"{self.root}/{versions[-1]}" if versions else None
 
     def write(self, spark: SparkSession, df: DataFrame) -> str:

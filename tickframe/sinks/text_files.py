@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import format_double
+from tickframe.sinks.files import list_files, qualified
 from tickframe.workspace import ship_package
 
 # Byte-order mark that leads the first header name of an exported CSV.
@@ -77,10 +78,6 @@ def _writer(folder: str, staging: str):
     return write
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
-
-
 def write_named_files(spark: SparkSession, files: DataFrame, folder: str) -> int:
     """Write each ``(file_name, content)`` row as one UTF-8 file in ``folder``.
 
@@ -89,15 +86,13 @@ def write_named_files(spark: SparkSession, files: DataFrame, folder: str) -> int
     ship_package(spark)
     staging = f"{folder.rstrip('/')}/../_staging/{uuid.uuid4().hex}"
     done = files.select("file_name", "content").mapInPandas(
-        _writer(_uri(folder), _uri(staging)), "file_name string, bytes long"
+        _writer(qualified(spark, folder), qualified(spark, staging)), "file_name string, bytes long"
     )
     return done.count()
 
 
 def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a folder as ``(file_name, content)``, each read whole."""
-    from tickframe.sinks.files import list_files
-
     if not [n for n in list_files(spark, folder) if not n.startswith(("_", "."))]:
         return spark.createDataFrame([], "file_name string, content string")
     raw = spark.read.text(folder, wholetext=True)

@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.tickframe.output.dir"
 SHIP_CONF = "spark.tickframe.shipPackage"
@@ -31,11 +31,18 @@ def shared_root(spark: SparkSession) -> str:
                 "every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="tickframe-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
         spark.conf.set(OUTPUT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A checkpoint of a table in the shared folder, which is set up where none is."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs; reruns over the same inputs reuse it."""
     key = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
