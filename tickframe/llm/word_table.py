@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,20 @@ def unsqueeze(data: bytes) -> bytes:
     return CODEC.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
+def squeeze_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, since texts are most of what crosses the network here."""
+    for part in text_slices(batches):
+        texts = [squeeze((text or "").encode()) for text in part.column("text").to_pylist()]
+        yield part.set_column(1, "text", pa.array(texts, pa.binary()))
+
+
+def text_parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a block with their texts as they were, a bounded part at a time."""
+    for part in text_slices(iter(texts.to_batches()), limit=PLACED_BYTES // 2):
+        plain = [unsqueeze(text).decode() for text in part.column("text").to_pylist()]
+        yield part.set_column(1, "text", pa.array(plain, pa.string()))
+
+
 def squeeze_numbers(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers: all lowest bytes first, so that alike bytes lie together."""
     return squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
@@ -75,8 +90,7 @@ def unsqueeze_numbers(data: bytes) -> np.ndarray:
 
 def distinct_words(texts: pa.Table, buckets: int) -> tuple[pa.Array, np.ndarray]:
     """A block's distinct words by bucket, sorted within each, and the buckets' offsets."""
-    parts = text_slices(iter(texts.to_batches()), limit=PLACED_BYTES)
-    lists = [pc.unique(split_words(part.column("text"))[0]) for part in parts]
+    lists = [pc.unique(split_words(part.column("text"))[0]) for part in text_parts(texts)]
     words = pc.unique(pa.chunked_array(lists, pa.string()))
     words = words.take(pc.sort_indices(words))
     if not len(words):
@@ -140,7 +154,7 @@ def place_ids(texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     sizes, ids = read(1).astype(np.int64), read(2)
     starts = np.cumsum(sizes) - sizes
     out = []
-    for part in text_slices(iter(texts.to_batches()), limit=PLACED_BYTES):
+    for part in text_parts(texts):
         found, offsets = split_words(part.column("text"))
         coded = found.dictionary_encode()
         at = pc.index_in(coded.dictionary, value_set=words).to_numpy(False).astype(np.int64)
@@ -163,8 +177,9 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
         F.col(key).alias("key"),
         F.col("text").alias("text"),
         F.pmod(F.xxhash64(F.col(key), F.length("text")), F.lit(n)).cast("int").alias("block"),
-    ).repartition(n, "block")
+    )
     kind = rows.schema["key"].dataType.simpleString()
+    rows = rows.mapInArrow(squeeze_texts, f"key {kind}, text binary, block int").repartition(n, "block")
     blocks = rows.groupBy("block")
     answers = (
         blocks.applyInArrow(lambda texts: ask(texts, n), "bucket int, block int, words binary")
