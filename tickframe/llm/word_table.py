@@ -28,7 +28,7 @@ from tickframe.llm.tokens import tokenizer_file
 from tickframe.llm.words import split_words, text_slices
 from tickframe.workspace import ship_package
 
-CODEC = pa.Codec("zstd", compression_level=6)
+CODEC = pa.Codec("zstd", compression_level=15)
 #: Bytes of text whose ids are put in place at a time.
 PLACED_BYTES = 2 << 20
 
