@@ -13,6 +13,9 @@ is at least 85 % of their union, and groups are what links connect.
    estimated by likelihood from the registers that are equal, higher and lower, and pairs
    that may reach the threshold are confirmed on their full sets, the likeliest first.
    Pairs already connected need no check, so a group of copies costs one check a member.
+4. Large groups take two passes. The first compares nodes within slices and with a few nodes
+   that all slices share, which connects nearly all of a group of near copies. The second
+   compares what is left over with the rest of its group, so no pair is skipped.
 
 Equal sets are one node throughout. Texts without words have an empty set and stand alone.
 Repeated rows have equal sets; rows without an identifier join groups like any other, and
@@ -46,6 +49,8 @@ BASE, SCALE = 1.001, 20.0
 #: Sets smaller than this reach the threshold only with an equal set.
 LEAST_SHARED = 6
 BLOCK = 512
+#: Nodes of a large group that are compared with all others, on average.
+HUBS = 8
 #: Five standard errors of the estimate below the threshold.
 LIKELY = THRESHOLD / 100 - 5 * math.sqrt(0.85 * 0.15 / REGISTERS)
 
@@ -181,7 +186,7 @@ def confirmed_links(table: pa.Table) -> pa.Table:
     pairs = []
     for i, end in enumerate(ends.tolist()):
         j = np.arange(i + 1, end)
-        # of a group in several blocks, this one compares the first half with the second
+        # where two slices of a group meet, only pairs across them are compared
         j = j[(half[i] == 0) | (half[j] != half[i])]
         j = j[100 * np.minimum(sizes[i], sizes[j]) >= THRESHOLD * np.maximum(sizes[i], sizes[j])]
         if not len(j):
@@ -225,29 +230,86 @@ def rough_groups(sketches: DataFrame) -> DataFrame:
 
 
 def blocks_of(groups: DataFrame) -> DataFrame:
-    """Deal the nodes of rough groups into blocks that together hold every pair of a group.
+    """Deal the nodes of rough groups into blocks, each node once.
 
-    Small groups share blocks. A group above the block size is cut into slices, and each
-    pair of slices meets in one block.
+    Small groups share blocks. A group above the block size is cut into slices, and a few of
+    its nodes are in every slice, so that the slices of a group of near copies hang together.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     n_blocks = max(1, groups.count() // BLOCK)
     sized = groups.join(sizes, "component").withColumn("slices", F.ceil(F.col("size") / BLOCK).cast("int"))
+    everywhere = F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < HUBS
     own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    met = sized.withColumn("own", own).withColumn("other", other)
-    small = F.col("slices") == 1
-    return met.select(
+    slices = F.when(everywhere, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))
+    return sized.select("node", "component", "slices", F.explode(slices).alias("slice")).select(
         "node",
         "component",
-        F.when(small, F.pmod(F.xxhash64("component"), F.lit(n_blocks)))
-        .otherwise(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
+        F.when(F.col("slices") == 1, F.pmod(F.xxhash64("component"), F.lit(n_blocks)))
+        .otherwise(F.xxhash64("component", "slice"))
         .alias("block"),
-        # 0: compared with all of the block, 1 and 2: the two slices that meet
-        F.when(F.col("own") == F.col("other"), 0)
-        .when(F.col("own") < F.col("other"), 1)
-        .otherwise(2)
-        .alias("half"),
+        F.lit(0).alias("half"),
+    )
+
+
+def open_blocks(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """Blocks with the pairs of large groups that no block has compared and no link connects.
+
+    Nodes of a group's largest linked part need no comparison with each other. Every slice of
+    the other nodes meets all slices of that part, and all slices of other nodes.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > BLOCK)
+    labelled = (
+        groups.join(sizes, "component")
+        .join(linked.select("node", F.col("component").alias("part")), "node", "left")
+        .withColumn("part", F.coalesce("part", "node"))
+    )
+    slices = lambda n: F.ceil(n / BLOCK).cast("int")
+    shape = (
+        labelled.groupBy("component", "part")
+        .agg(F.count("*").alias("n"))
+        .groupBy("component")
+        .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("all"))
+        .filter(F.col("all") > F.col("main.n"))
+        .select(
+            "component",
+            F.col("main.part").alias("main"),
+            slices(F.col("main.n")).alias("main_slices"),
+            slices(F.col("all") - F.col("main.n")).alias("other_slices"),
+        )
+    )
+    in_main = F.col("part") == F.col("main")
+    dealt = labelled.join(shape, "component").withColumn(
+        "own", F.pmod(F.xxhash64("node"), F.when(in_main, F.col("main_slices")).otherwise(F.col("other_slices"))).cast("int")
+    )
+    own = F.col("own")
+    place = lambda a, b, half: F.struct(a.alias("a"), b.alias("b"), half.alias("half"))
+    up_to = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    with_main = F.transform(up_to("main_slices"), lambda b: place(own, b, F.lit(2)))
+    with_others = F.transform(
+        up_to("other_slices"),
+        lambda x: place(
+            F.least(own, x),
+            F.col("main_slices") + F.greatest(own, x),
+            F.when(own == x, 0).when(own < x, 1).otherwise(2),
+        ),
+    )
+    met = F.when(in_main, F.transform(up_to("other_slices"), lambda a: place(a, own, F.lit(1)))).otherwise(
+        F.concat(with_main, with_others)
+    )
+    return dealt.select("node", "component", F.explode(met).alias("at")).select(
+        "node", "component", F.xxhash64("component", "at.a", "at.b").alias("block"), "at.half"
+    )
+
+
+def links_in(blocks: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
+    """Confirmed links of all blocks; ``named`` has the document that shows a node's text."""
+    members = blocks.join(named, "node")
+    return (
+        rows.withColumnRenamed("key", "id")
+        .join(members, F.col("id").eqNullSafe(F.col("key")))
+        .select("block", "component", "half", "node", "text")
+        .groupBy("block")
+        .applyInArrow(confirmed_links, "u bigint, v bigint")
     )
 
 
@@ -263,22 +325,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         "shingle-sketches",
     )
     named = sketches.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"))
-    members = blocks_of(rough_groups(sketches)).join(named, "node")
-    links = (
-        rows.withColumnRenamed("key", "id")
-        .join(members, F.col("id").eqNullSafe(F.col("key")))
-        .select("block", "component", "half", "node", "text")
-        .groupBy("block")
-        .applyInArrow(confirmed_links, "u bigint, v bigint")
-    )
-    linked = connected(links)
+    groups = rough_groups(sketches)
+    linked = connected(links_in(blocks_of(groups), named, rows))
+    left = stored(open_blocks(groups, linked), "open-blocks")
+    if not left.isEmpty():
+        known = linked.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        linked = connected(known.union(links_in(left, named, rows)))
     names = (
         named.join(linked, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"), "key")
     )
     lowest = names.groupBy("component").agg(F.min("key").alias("component_id"))
-    groups = names.join(lowest, "component").select("node", "component_id")
-    return sketches.join(groups, "node", "left").select(
+    ids = names.join(lowest, "component").select("node", "component_id")
+    return sketches.join(ids, "node", "left").select(
         F.col("key").alias(key),
         "n_shingles",
         F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
