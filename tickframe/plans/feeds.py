@@ -9,7 +9,9 @@ history jobs keep, per date, the payload fetched last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import (
@@ -21,7 +23,10 @@ from tickframe.functions import (
     to_double,
     to_long,
 )
+from tickframe.sinks.files import has_data
+from tickframe.sinks.stores import append_records
 from tickframe.sources.json_payloads import (
+    SERIES_SCHEMA,
     data_payloads,
     feed_payloads,
     last_row_per,
@@ -32,6 +37,7 @@ from tickframe.sources.json_payloads import (
     with_data,
 )
 from tickframe.sources.tables import API_RESPONSES, read_table
+from tickframe.workspace import checkpointed, job_dir
 
 PRICE_FEED = "MI_5MINS_HIST"
 RETURN_FEED = "MFI94U"
@@ -282,70 +288,83 @@ def put_call_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_fetch_per(put_call_points(api(spark, data_dir)), ["date"], ["ratio"])
 
 
-def json_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payload: failed, no data, rejected or ok, with the rows its feed's job returns."""
-    responses = api(spark, data_dir)
-    parsed_ok = F.try_parse_json("body").isNotNull()
-    data = with_data(responses).withColumn(
-        "points",
-        F.when(
-            F.col("feed") == F.lit(PUT_CALL_FEED),
-            F.get_json_object("body", "$.put_call_options.data"),
-        ),
-    )
-    counts = (
-        index_prices(responses).select("payload_id")
-        .unionByName(total_return(responses).select("payload_id"))
-        .unionByName(_cash_rows(responses).select("payload_id"))
-        .unionByName(_foreign_rows(responses).select("payload_id"))
-        .unionByName(put_call_points(responses).select("payload_id"))
-        .groupBy("payload_id")
-        .agg(F.count("*").alias("n"))
+#: Cells that decide whether a payload is taken: position, name and parser by feed.
+CHECKED_CELLS = {
+    PRICE_FEED: [(i, name, parse) for i, (name, parse) in enumerate(PRICE_COLUMNS)],
+    RETURN_FEED: [(i, name, parse) for i, (name, parse) in enumerate(RETURN_COLUMNS)],
+    CASH_FEED: [(1, "buy_amount", to_long), (2, "sell_amount", to_long), (3, "net_amount", to_long)],
+}
+QUARANTINE_SCHEMA = "payload_id bigint, feed string, reason string"
+
+
+def _distinct_dates(rows: Column, date_of: Callable[[Column], Column]) -> Column:
+    return F.size(F.array_distinct(F.filter(F.transform(rows, date_of), lambda d: d.isNotNull())))
+
+
+def checked_payloads(responses: DataFrame) -> DataFrame:
+    """Status, number of rows and reason of rejection per payload, from its own parsed arrays."""
+    is_feed = lambda name: F.col("feed").eqNullSafe(F.lit(name))
+    series = F.from_json("body", SERIES_SCHEMA).getField("put_call_options").getField("data")
+    parsed = with_data(responses).withColumns(
+        {
+            "points": F.when(is_feed(PUT_CALL_FEED), series),
+            "has_points": F.get_json_object("body", "$.put_call_options.data").startswith("["),
+        }
     )
-    ok_rows = {
-        PRICE_FEED: PRICE_COLUMNS,
-        RETURN_FEED: RETURN_COLUMNS,
-    }
-    checks = F.lit(True)
-    for feed, columns in ok_rows.items():
-        from tickframe.sources.json_payloads import cells_ok
-
-        checks = F.when(F.col("feed") == F.lit(feed), F.forall("data", cells_ok(columns))).otherwise(checks)
-    checks = F.when(
-        F.col("feed") == F.lit(CASH_FEED),
-        F.forall(
-            "data",
-            lambda r: to_long(F.get(r, 1)).isNotNull()
-            & to_long(F.get(r, 2)).isNotNull()
-            & to_long(F.get(r, 3)).isNotNull(),
-        ),
-    ).otherwise(checks)
-    fetched = (F.col("http_status") == F.lit(200)) & F.col("body").isNotNull() & parsed_ok
-    has_array = F.when(
-        F.col("feed") == F.lit(PUT_CALL_FEED),
-        F.col("points").isNotNull() & F.col("points").startswith("["),
-    ).otherwise(F.col("data").isNotNull())
+    reason = F.lit("")
+    for feed, cells in CHECKED_CELLS.items():
+        bad = [
+            F.when(F.exists("data", lambda r: parse(F.get(r, i)).isNull()), F.lit(name))
+            for i, name, parse in cells
+        ]
+        reason = F.when(is_feed(feed), F.concat_ws(", ", *bad)).otherwise(reason)
+    fetched = (F.col("http_status") == 200) & F.try_parse_json("body").isNotNull()
+    has_array = F.when(is_feed(PUT_CALL_FEED), F.col("has_points")).otherwise(F.col("data").isNotNull())
     status = (
-        F.when(~fetched, F.lit("failed"))
-        .when(~has_array, F.lit("no_data"))
-        .when(~checks, F.lit("rejected"))
-        .otherwise(F.lit("ok"))
+        F.when(~F.coalesce(fetched, F.lit(False)), "failed")
+        .when(~F.coalesce(has_array, F.lit(False)), "no_data")
+        .when(reason != "", "rejected")
+        .otherwise("ok")
     )
-    return (
-        data.select("payload_id", "feed", status.alias("status"))
-        .join(counts, "payload_id", "left")
-        .select(
-            "payload_id",
-            "feed",
-            "status",
-            F.when(F.col("status") == F.lit("ok"), F.coalesce("n", F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("long")
-            .alias("rows"),
+    n = (
+        F.when(is_feed(PUT_CALL_FEED), _distinct_dates(F.col("points"), lambda p: epoch_ms_to_date(p.x)))
+        .when(is_feed(FOREIGN_FEED), F.size("data"))
+        .when(
+            is_feed(CASH_FEED),
+            F.size(F.filter("data", lambda r: ~F.get(r, 0).eqNullSafe(F.lit(TOTAL_LABEL)))),
         )
+        .when(is_feed(PRICE_FEED) | is_feed(RETURN_FEED), _distinct_dates(F.col("data"), lambda r: roc_date(F.get(r, 0))))
+    )
+    return parsed.select("payload_id", "feed", status.alias("status"), n.alias("n"), reason.alias("reason")).select(
+        "payload_id",
+        "feed",
+        "status",
+        F.when(F.col("status") == "ok", F.greatest("n", F.lit(0))).otherwise(0).cast("long").alias("rows"),
+        F.when(F.col("status") == "rejected", F.concat(F.lit("unreadable "), "reason")).alias("reason"),
     )
 
 
+def quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads that validation has set aside so far: id, feed and the columns it could not read."""
+    path = f"{job_dir(spark, 'payload_quarantine', data_dir)}/payloads"
+    if has_data(spark, path):
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+
+def json_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload: failed, no data, rejected or ok, with the rows its feed's job returns.
+
+    Rejected payloads are added to the quarantine with their reason, each of them once.
+    The responses are scanned and parsed once for both.
+    """
+    checked = checkpointed(checked_payloads(api(spark, data_dir)))
+    rejected = checked.where(F.col("status") == "rejected").select("payload_id", "feed", "reason").distinct()
+    fresh = rejected.join(quarantined_payloads(spark, data_dir), "payload_id", "left_anti")
+    append_records(fresh, f"{job_dir(spark, 'payload_quarantine', data_dir)}/payloads")
+    return checked.drop("reason")
+
+
 def _rows_sql(feed: str) -> str:
     return f"""
 p0 AS (

@@ -300,14 +300,9 @@ def append_night_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append this run's night-position rows to the night table; return the rows appended."""
     import uuid
 
-    root = f"{job_dir(spark, 'night_records', data_dir)}"
-    run = uuid.uuid4().hex
-    rows = night_rows(pages(spark, data_dir)).select(*NIGHT_COLUMNS).withColumn(
-        "run_id", F.lit(run)
-    )
-    append_records(rows.repartition(1), root)
-    back = spark.read.parquet(root)
-    return back.where(F.col("run_id") == F.lit(run)).select(*NIGHT_COLUMNS)
+    run = f"{job_dir(spark, 'night_records', data_dir)}/run_id={uuid.uuid4().hex}"
+    append_records(night_rows(pages(spark, data_dir)).select(*NIGHT_COLUMNS), run)
+    return spark.read.parquet(run)
 
 
 def stored_index_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,22 +41,19 @@ def decode_vix_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_files(spark, data_dir).where(F.col("text").isNotNull())
-    lines = d.select("file_id", "fetched_at", F.posexplode(split_lines(F.col("text"))).alias("n", "line"))
-    header = lines.where(F.col("n") == 0).select(
-        "file_id",
-        F.split(F.col("line"), r"\t+").alias("labels"),
-    ).select(
-        "file_id",
-        (F.array_position("labels", F.lit(DATE_LABEL)) - 1).cast("int").alias("date_at"),
-        (F.array_position("labels", F.lit(VIX_LABEL)) - 1).cast("int").alias("vix_at"),
-    )
-    body = lines.where((F.col("n") >= 2) & (F.col("line") != F.lit("")))
-    fields = body.join(header, "file_id").select(
-        "file_id",
-        "fetched_at",
-        F.split(F.col("line"), r"\t+").alias("f"),
-        "date_at",
-        "vix_at",
+    position = lambda label: (F.array_position("labels", F.lit(label)) - 1).cast("int")
+    fields = (
+        d.select("file_id", "fetched_at", split_lines(F.col("text")).alias("lines"))
+        .withColumn("labels", F.split(F.get("lines", F.lit(0)), r"\t+"))
+        .select(
+            "file_id",
+            "fetched_at",
+            position(DATE_LABEL).alias("date_at"),
+            position(VIX_LABEL).alias("vix_at"),
+            F.posexplode("lines").alias("n", "line"),
+        )
+        .where((F.col("n") >= 2) & (F.col("line") != F.lit("")))
+        .withColumn("f", F.split("line", r"\t+"))
     )
     typed = fields.select(
         "file_id",
