@@ -128,7 +128,7 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, set size, node and band keys of each text."""
+    """Key, text mark, set size, node and band keys of each text."""
     for part in text_slices(batches):
         sets = shingle_sets(part.column("text"))
         nodes = [node_of(s) if len(s) else None for s in sets]
@@ -137,11 +137,12 @@ def sketch_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("key"),
+                part.column("mark"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(nodes, pa.int64()),
                 pa.array([keys.get(node) for node in nodes], pa.list_(pa.int64())),
             ],
-            names=["key", "n_shingles", "node", "bands"],
+            names=["key", "mark", "n_shingles", "node", "bands"],
         )
 
 
@@ -171,7 +172,7 @@ def confirmed_links(table: pa.Table) -> pa.Table:
     nodes = table["node"].to_pylist()
     first: dict[tuple, int] = {}
     for i, (group, half, node) in enumerate(zip(table["component"].to_pylist(), table["half"].to_pylist(), nodes)):
-        # rows that share an identifier can bring texts of other nodes
+        # texts that share an identifier and a mark could still differ
         if node_of(sets[i]) == node and (group, half, node) not in first:
             first[group, half, node] = i
             kept.append((group, half, i))
@@ -301,12 +302,21 @@ def open_blocks(groups: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def links_in(blocks: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
-    """Confirmed links of all blocks; ``named`` has the document that shows a node's text."""
-    members = blocks.join(named, "node")
+def texts_of(groups: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
+    """The text of every node in a rough group, written once for all comparisons.
+
+    All texts move for this join, and few of them are in a group. The mark keeps rows that
+    share an identifier, or have none, from meeting each other's nodes.
+    """
+    wanted = groups.select("node").join(named, "node").select("node", "shown.*")
+    same_row = rows["key"].eqNullSafe(wanted["key"]) & (rows["mark"] == wanted["mark"])
+    return stored(rows.join(wanted, same_row).select("node", "text"), "grouped-texts")
+
+
+def links_in(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links of all blocks."""
     return (
-        rows.withColumnRenamed("key", "id")
-        .join(members, F.col("id").eqNullSafe(F.col("key")))
+        texts.join(blocks, "node")
         .select("block", "component", "half", "node", "text")
         .groupBy("block")
         .applyInArrow(confirmed_links, "u bigint, v bigint")
@@ -316,24 +326,33 @@ def links_in(blocks: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: key, n_shingles and component_id."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
+    rows = docs.select(
+        F.col(key).alias("key"), F.col("text").alias("text"), F.xxhash64("text").alias("mark")
+    )
     kind = rows.schema["key"].dataType.simpleString()
     sketches = stored(
         rows.mapInArrow(
-            sketch_documents, f"key {kind}, n_shingles bigint, node bigint, bands array<bigint>"
+            sketch_documents,
+            f"key {kind}, mark bigint, n_shingles bigint, node bigint, bands array<bigint>",
         ),
         "shingle-sketches",
     )
-    named = sketches.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"))
+    # the row with the smallest identifier shows a node's text
+    named = (
+        sketches.filter("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "mark")).alias("shown"))
+    )
     groups = rough_groups(sketches)
-    linked = connected(links_in(blocks_of(groups), named, rows))
+    texts = texts_of(groups, named, rows)
+    linked = connected(links_in(blocks_of(groups), texts))
     left = stored(open_blocks(groups, linked), "open-blocks")
     if not left.isEmpty():
         known = linked.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        linked = connected(known.union(links_in(left, named, rows)))
+        linked = connected(known.union(links_in(left, texts)))
     names = (
         named.join(linked, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("component"), "key")
+        .select("node", F.coalesce("component", "node").alias("component"), "shown.key")
     )
     lowest = names.groupBy("component").agg(F.min("key").alias("component_id"))
     ids = names.join(lowest, "component").select("node", "component_id")
