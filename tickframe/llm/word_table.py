@@ -1,10 +1,11 @@
 """BPE encoding through a table of distinct words, and decoding by piece lookup.
 
-For tokenizers that drop white space, a text's ids are those of its words in order. The
-documents are dealt into blocks. Each block names its distinct words, every distinct word
-of the corpus is encoded once, and its ids return to the blocks that hold it, where they
-are put in place by word position. A block's question to a bucket of words and the answer
-are one compressed row each, in an order that both sides know.
+For tokenizers that drop white space, a text's ids are those of its words in order. Each
+task turns its texts into blocks: the distinct words, and every word's number among them.
+Every distinct word of the corpus is encoded once, and its ids return to the blocks that
+hold it, where they are put in place by word position. Texts themselves are never shuffled,
+only their word numbers. A block's question to a bucket of words and the answer are one
+compressed row each, in an order that both sides know.
 
 Null and empty texts have no ids and decode to the empty text. Every input row gives one
 row, repeated rows included.
@@ -13,12 +14,15 @@ row, repeated rows included.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,8 +33,10 @@ from tickframe.llm.words import split_words, text_slices
 from tickframe.workspace import ship_package
 
 CODEC = pa.Codec("zstd", compression_level=6)
-#: Bytes of text whose ids are put in place at a time.
-PLACED_BYTES = 2 << 20
+#: Bytes of text in a block, and bytes whose words are split at a time.
+BLOCK_BYTES, SPLIT_BYTES = 64 << 20, 2 << 20
+#: Words whose ids are put in place at a time.
+PLACED_WORDS = 500_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -73,35 +79,69 @@ def unsqueeze_numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
-def distinct_words(texts: pa.Table, buckets: int) -> tuple[pa.Array, np.ndarray]:
-    """A block's distinct words by bucket, sorted within each, and the buckets' offsets."""
-    parts = text_slices(iter(texts.to_batches()), limit=PLACED_BYTES)
-    lists = [pc.unique(split_words(part.column("text"))[0]) for part in parts]
-    words = pc.unique(pa.chunked_array(lists, pa.string()))
-    words = words.take(pc.sort_indices(words))
-    if not len(words):
-        return words, np.zeros(buckets + 1, dtype=np.int64)
-    bucket = (pd.util.hash_array(words.to_numpy(False), categorize=False) % buckets).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    return words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1))
+def coded_block(parts: list[tuple], name: str, buckets: int) -> pa.RecordBatch:
+    """One row for a block of texts.
 
-
-def ask(texts: pa.Table, buckets: int) -> pa.Table:
-    """One row per bucket with the distinct words that a block has there."""
-    words, cuts = distinct_words(texts, buckets)
-    rows = [
-        (i, squeeze("\n".join(words[a:b].to_pylist()).encode()))
-        for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist()))
-        if b > a
+    ``words`` has the distinct words of each bucket, compressed. ``codes`` numbers every word
+    of the texts by frequency, and ``places`` has the position of each number in ``words``.
+    """
+    keys, counts, coded = zip(*parts)
+    distinct = pc.unique(pa.chunked_array([c.dictionary for c in coded], pa.string()))
+    found = [
+        pc.index_in(c.dictionary, value_set=distinct).to_numpy(False)[c.indices.to_numpy(False)]
+        for c in coded
+        if len(c)
     ]
-    block = texts["block"][0].as_py()
-    return pa.table(
-        {
-            "bucket": pa.array([i for i, _ in rows], pa.int32()),
-            "block": pa.array([block] * len(rows), pa.int32()),
-            "words": pa.array([w for _, w in rows], pa.binary()),
-        }
-    )
+    codes = np.concatenate([np.zeros(0, np.int32), *found])
+    common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+    bucket = np.zeros(0, np.int64)
+    if len(distinct):
+        bucket = (pd.util.hash_array(distinct.to_numpy(False), categorize=False) % buckets).astype(np.int64)
+    order = np.lexsort((pc.rank(distinct).to_numpy(), bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+    listed = distinct.take(pa.array(order)).to_pylist()
+    words = [squeeze("\n".join(listed[a:b]).encode()) if b > a else None for a, b in zip(cuts, cuts[1:])]
+    # the name depends on the words, so that answers never meet a block they were not made for
+    digest = hashlib.md5(name.encode())
+    for word_list in words:
+        digest.update(word_list or b"-")
+    row = {
+        "block": pa.array([int.from_bytes(digest.digest()[:8], "little", signed=True)], pa.int64()),
+        "keys": pa.ListArray.from_arrays(pa.array([0, sum(map(len, keys))], pa.int32()), pa.concat_arrays(keys)),
+        "counts": pa.array([squeeze_numbers(np.concatenate(counts))], pa.binary()),
+        "codes": pa.array([squeeze_numbers(np.argsort(common)[codes])], pa.binary()),
+        "places": pa.array([squeeze_numbers(np.argsort(order)[common])], pa.binary()),
+        "words": pa.array([words], pa.list_(pa.binary())),
+    }
+    return pa.RecordBatch.from_pydict(row)
+
+
+def code_texts(buckets: int):
+    """A step that turns the texts of a task into blocks of bounded size."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, made = [], 0, 0
+        name = lambda: f"{TaskContext.get().partitionId()}:{made}"
+        for part in text_slices(batches, limit=SPLIT_BYTES):
+            words, offsets = split_words(part.column("text"))
+            parts.append((part.column("key"), np.diff(offsets), words.dictionary_encode()))
+            size += part.column("text").nbytes
+            if size >= BLOCK_BYTES:
+                yield coded_block(parts, name(), buckets)
+                parts, size, made = [], 0, made + 1
+        if parts:
+            yield coded_block(parts, name(), buckets)
+
+    return code
+
+
+def ask(block: pa.Table) -> pa.Table:
+    """One row per bucket with the distinct words that a block has there."""
+    words = block["words"].combine_chunks().flatten()
+    held = pc.is_valid(words)
+    buckets = pa.array(np.arange(len(words)), pa.int32()).filter(held)
+    names = pa.array([block["block"][0].as_py()] * len(buckets), pa.int64())
+    return pa.table({"bucket": buckets, "block": names, "words": words.filter(held)})
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,25 +172,25 @@ def encode_words(content):
     return encode
 
 
-def place_ids(texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+def place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's words in the order of its texts."""
-    words, _ = distinct_words(texts, buckets)
+    keys = block["keys"].combine_chunks().flatten()
+    counts, codes, places = (unsqueeze_numbers(block[c][0].as_py()) for c in ("counts", "codes", "places"))
     rows = sorted(zip(*(answers[c].to_pylist() for c in ("bucket", "sizes", "ids"))))
     read = lambda at: np.concatenate([np.zeros(0, "<u4"), *(unsqueeze_numbers(row[at]) for row in rows)])
     sizes, ids = read(1).astype(np.int64), read(2)
     starts = np.cumsum(sizes) - sizes
+    offsets = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    cuts = np.flatnonzero(np.diff(offsets[1:] // PLACED_WORDS)) + 1
     out = []
-    for part in text_slices(iter(texts.to_batches()), limit=PLACED_BYTES):
-        found, offsets = split_words(part.column("text"))
-        coded = found.dictionary_encode()
-        at = pc.index_in(coded.dictionary, value_set=words).to_numpy(False).astype(np.int64)
-        code = at[coded.indices.to_numpy(False)] if len(found) else np.zeros(0, np.int64)
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+        code = places[codes[offsets[a] : offsets[b]]]
         placed = gather(ids, starts[code], sizes[code])
-        ends = 4 * np.concatenate([[0], np.cumsum(sizes[code])])[offsets]
+        ends = 4 * np.concatenate([[0], np.cumsum(sizes[code])])[offsets[a : b + 1] - offsets[a]]
         column = pa.Array.from_buffers(
-            pa.binary(), part.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(placed)]
+            pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(placed)]
         )
-        out.append(pa.RecordBatch.from_arrays([part.column("key"), column], names=["key", "ids"]))
+        out.append(pa.RecordBatch.from_arrays([keys[a:b], column], names=["key", "ids"]))
     return pa.Table.from_batches(out)
 
 
@@ -159,24 +199,28 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     spark = docs.sparkSession
     ship_package(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(
-        F.col(key).alias("key"),
-        F.col("text").alias("text"),
-        F.pmod(F.xxhash64(F.col(key), F.length("text")), F.lit(n)).cast("int").alias("block"),
-    ).repartition(n, "block")
+    rows = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    blocks = rows.groupBy("block")
+    # both readers of the blocks share this one shuffle
+    blocks = (
+        rows.mapInArrow(
+            code_texts(n),
+            f"block bigint, keys array<{kind}>, counts binary, codes binary, places binary, words array<binary>",
+        )
+        .repartition(n, "block")
+        .groupBy("block")
+    )
     answers = (
-        blocks.applyInArrow(lambda texts: ask(texts, n), "bucket int, block int, words binary")
+        blocks.applyInArrow(ask, "bucket int, block bigint, words binary")
         .groupBy("bucket")
         .applyInArrow(
             encode_words(tokenizer_file(spark, tokenizer_path)),
-            "bucket int, block int, sizes binary, ids binary",
+            "bucket int, block bigint, sizes binary, ids binary",
         )
     )
     return (
         blocks.cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda texts, found: place_ids(texts, found, n), f"key {kind}, ids binary")
+        .applyInArrow(place_ids, f"key {kind}, ids binary")
         .withColumnRenamed("key", key)
     )
 
