@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tickframe.llm.storage import documents
@@ -34,7 +35,7 @@ from tickframe.workspace import ship_package
 
 CODEC = pa.Codec("zstd", compression_level=6)
 #: Bytes of text in a block, and bytes whose words are split at a time.
-BLOCK_BYTES, SPLIT_BYTES = 64 << 20, 2 << 20
+BLOCK_BYTES, SPLIT_BYTES = 24 << 20, 2 << 20
 #: Words whose ids are put in place at a time.
 PLACED_WORDS = 500_000
 
@@ -70,7 +71,7 @@ def unsqueeze(data: bytes) -> bytes:
 
 def squeeze_numbers(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers: all lowest bytes first, so that alike bytes lie together."""
-    return squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return squeeze(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unsqueeze_numbers(data: bytes) -> np.ndarray:
@@ -109,7 +110,7 @@ def coded_block(parts: list[tuple], name: str, buckets: int) -> pa.RecordBatch:
         "block": pa.array([int.from_bytes(digest.digest()[:8], "little", signed=True)], pa.int64()),
         "keys": pa.ListArray.from_arrays(pa.array([0, sum(map(len, keys))], pa.int32()), pa.concat_arrays(keys)),
         "counts": pa.array([squeeze_numbers(np.concatenate(counts))], pa.binary()),
-        "codes": pa.array([squeeze_numbers(np.argsort(common)[codes])], pa.binary()),
+        "codes": pa.array([squeeze_numbers(np.argsort(common).astype(np.uint32)[codes])], pa.binary()),
         "places": pa.array([squeeze_numbers(np.argsort(order)[common])], pa.binary()),
         "words": pa.array([words], pa.list_(pa.binary())),
     }
@@ -230,13 +231,15 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     ship_package(encoded.sparkSession)
     content = tokenizer_file(encoded.sparkSession, tokenizer_path)
 
-    @F.pandas_udf("string")
-    def text_of(column: pd.Series) -> pd.Series:
+    def add_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder, table = tokenizer(content.value).decoder, pieces(content.value)
         join = " ".join if decoder is None else decoder.decode
-        return column.map(lambda row: join(table[np.frombuffer(row, "<u4")].tolist()))
+        for part in text_slices(batches, ids, SPLIT_BYTES):
+            texts = [join(table[np.frombuffer(row, "<u4")].tolist()) for row in part.column(ids).to_pylist()]
+            columns = [*part.columns, pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", text_of(ids))
+    return encoded.mapInArrow(add_text, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
 
 
 def encode_and_decode(
