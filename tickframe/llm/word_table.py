@@ -35,7 +35,7 @@ from tickframe.workspace import ship_package
 
 CODEC = pa.Codec("zstd", compression_level=6)
 #: Bytes of text in a block, and bytes whose words are split at a time.
-BLOCK_BYTES, SPLIT_BYTES = 24 << 20, 2 << 20
+BLOCK_BYTES, SPLIT_BYTES = 12 << 20, 2 << 20
 #: Words whose ids are put in place at a time.
 PLACED_WORDS = 500_000
 
@@ -132,6 +132,9 @@ def code_texts(buckets: int):
                 parts, size, made = [], 0, made + 1
         if parts:
             yield coded_block(parts, name(), buckets)
+        # the worker stays for later tasks, its unused memory need not
+        parts.clear()
+        pa.default_memory_pool().release_unused()
 
     return code
 
