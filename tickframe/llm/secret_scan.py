@@ -1,6 +1,6 @@
 """Secrets in texts: known key formats, and other strings that look random.
 
-Known formats are found by pattern. In addition every long run of key characters that
+Known formats are found by pattern. In what they leave, every long run of key characters that
 holds a digit is tested for randomness under the encoding it seems to have: uniform use
 of the alphabet (chi-squared), runs above and below the middle, and correlation of
 neighbours. Natural strings fail. Their failures are declared under false-discovery
@@ -14,6 +14,7 @@ Null and empty texts have no secrets. Repeated rows are scanned like any other.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,6 +127,27 @@ def randomness(value: Column, alphabet: str, fold_case: bool) -> Column:
     return F.transform(F.array(numbers), tests)[0]
 
 
+def replaced(text: Column, found: Column, put: Callable[[Column, Column], Column]) -> Column:
+    """The text with ordered spans replaced by ``put(span, position reached before it)``."""
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        gap = F.substring(text, so_far.at + 1, F.greatest(span.start - so_far.at, F.lit(0)))
+        return F.struct(
+            F.greatest(so_far.at, span.end).alias("at"),
+            F.concat(so_far.out, gap, put(span, so_far.at)).alias("out"),
+        )
+
+    rest = lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.char_length(text)))
+    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(found, start, step, rest))
+
+
+def blanked(text: Column, found: Column) -> Column:
+    """The text with spaces in place of the spans, so that all positions stay."""
+    width = lambda span, at: F.greatest(span.end - F.greatest(span.start, at), F.lit(0)).cast("int")
+    return replaced(text, found, lambda span, at: F.repeat(F.lit(" "), width(span, at)))
+
+
 def tested(text: Column) -> Column:
     """Candidate strings with their span, class (encoding and length) and probability."""
     found = F.filter(
@@ -134,7 +156,10 @@ def tested(text: Column) -> Column:
     )
 
     def test(span: Column) -> Column:
-        value = F.substring(text, span.start + 1, span.end - span.start)
+        # a mark at the edge mostly joins the string to its surroundings
+        value = F.regexp_replace(
+            F.substring(text, span.start + 1, span.end - span.start), "^[+/_-]|[+/_-]$", ""
+        )
         octave = F.floor(F.log2(F.char_length(value).cast("double"))).cast("int")
         number, chance = F.lit(None), F.lit(None)
         for i, (shape, alphabet) in reversed(list(enumerate(ENCODINGS.values()))):
@@ -171,23 +196,26 @@ def natural_limits(candidates: DataFrame) -> dict[int, float]:
 
 
 def with_random(base: Column, candidates: Column, limits: dict[int, float]) -> Column:
-    """Known spans and the random strings that touch none of them, in order."""
+    """Known spans and the random strings between them, in order."""
 
     def is_random(c: Column) -> Column:
         bound = F.lit(0.0)
         for number, p in limits.items():
             bound = F.when(c["class"] == number, F.lit(p)).otherwise(bound)
-        apart = ~F.exists(base, lambda s: (s.start < c.span.end) & (c.span.start < s.end))
-        return (c.p > bound) & apart
+        return c.p > bound
 
     return F.array_sort(F.concat(base, F.transform(F.filter(candidates, is_random), lambda c: c.span)))
 
 
 def scan(docs: DataFrame, *kept: str) -> DataFrame:
-    """Add ``base`` (spans of known formats in order) and tested ``candidates``."""
+    """Add ``base`` (spans of known formats in order) and tested ``candidates`` from the rest."""
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(*(spans(text, kind, *rule) for kind, rule in FORMATS.items()))
-    return docs.select(*kept, F.array_sort(base).alias("base"), tested(text).alias("candidates"))
+    return (
+        docs.select(*kept, text.alias("scanned"), F.array_sort(base).alias("base"))
+        .select(*kept, "base", blanked(F.col("scanned"), F.col("base")).alias("rest"))
+        .select(*kept, "base", tested(F.col("rest")).alias("candidates"))
+    )
 
 
 def listed(found: Column) -> Column:
@@ -222,21 +250,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """The same documents with every secret replaced by ``[secret]``."""
     limits = natural_limits(scan(docs))
     text = F.col("text")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far.at + 1, F.greatest(span.start - so_far.at, F.lit(0)))
-        new = span.start >= so_far.at
-        return F.struct(
-            F.greatest(so_far.at, span.end).alias("at"),
-            F.when(new, F.concat(so_far.out, gap, F.lit(MASK))).otherwise(so_far.out).alias("out"),
-        )
-
-    rest = lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.char_length(text)))
+    mask = lambda span, at: F.when(span.start >= at, F.lit(MASK)).otherwise("")
     rows = scan(docs.select(F.struct("*").alias("row"), "text"), "row", "text").withColumn(
         "found", with_random(F.col("base"), F.col("candidates"), limits)
     )
-    masked = F.when(F.size("found") == 0, text).otherwise(F.aggregate("found", start, step, rest))
+    masked = replaced(text, F.col("found"), mask)
     return rows.select(
         *(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
     )
