@@ -1,12 +1,15 @@
 """Secrets in texts: known key formats, and other strings that look random.
 
-Known formats are found by pattern. In what they leave, every long run of key characters that
-holds a digit is tested for randomness under the encoding it seems to have: uniform use
+Known formats are found by pattern. In what they leave, every long run of key characters
+is tested for randomness under the encoding it seems to have: uniform use
 of the alphabet (chi-squared), runs above and below the middle, and correlation of
 neighbours. Natural strings fail. Their failures are declared under false-discovery
 control within each encoding and length class, since short strings give weak evidence;
 what is left is reported as kind ``random``.
 
+Strings without a digit are classes of their own. Among them, letters of a single case count
+as words.
+
 Everything is made of built-in functions. Positions count code points, ends exclusive.
 Null and empty texts have no secrets. Repeated rows are scanned like any other.
 """
@@ -33,8 +36,12 @@ FORMATS = {
 }
 KINDS = [*FORMATS, "random"]
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: Letters, the common ones of written languages first, so that words use them unevenly.
+LETTERS = "etaoinsrhldcumfpgwybvkxjqz" + "ETAOINSRHLDCUMFPGWYBVKXJQZ"
 #: Encodings, the narrowest first: what their strings look like, and their alphabet.
 ENCODINGS = {
+    "letters": ("^[A-Za-z]+$", LETTERS),
+    "letters and marks": ("^[^0-9]+$", LETTERS + "+/"),
     "hex": ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     "base32": ("^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
     "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
@@ -152,7 +159,7 @@ def tested(text: Column) -> Column:
     """Candidate strings with their span, class (encoding and length) and probability."""
     found = F.filter(
         spans(text, "random", CANDIDATE, 0, 20),
-        lambda s: F.substring(text, s.start + 1, s.end - s.start).rlike("[0-9]"),
+        lambda s: F.substring(text, s.start + 1, s.end - s.start).rlike("[A-Za-z0-9]"),
     )
 
     def test(span: Column) -> Column:
@@ -163,7 +170,7 @@ def tested(text: Column) -> Column:
         octave = F.floor(F.log2(F.char_length(value).cast("double"))).cast("int")
         number, chance = F.lit(None), F.lit(None)
         for i, (shape, alphabet) in reversed(list(enumerate(ENCODINGS.values()))):
-            fits, p = value.rlike(shape), randomness(value, alphabet, fold_case=len(alphabet) < 64)
+            fits, p = value.rlike(shape), randomness(value, alphabet, fold_case=alphabet.islower())
             number = F.when(fits, F.lit(i)).otherwise(number)
             chance = F.when(fits, p).otherwise(chance)
         return F.struct(span.alias("span"), (number * 64 + octave).alias("class"), chance.alias("p"))
