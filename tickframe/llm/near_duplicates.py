@@ -2,13 +2,14 @@
 
 A document's set is its distinct runs of five words, A to Z in lower case (the whole
 sequence where there are fewer). Two documents are linked when their sets' intersection
-is at least 85 % of their union, and groups are what links connect.
+is at least a threshold's share of their union (85 % unless asked otherwise), and groups are what links connect.
 
 1. Each set gets 384 registers: minima of exponential random values, one sequence per
    shingle, rounded to exponentially spaced steps and truncated to 16 bits. Registers of
    a union are the minima of both, and two registers agree about as often as the sets do.
-2. Documents that agree on all eight registers of any of 48 bands fall into one rough
-   group. A pair at the threshold is missed with a probability of 2 in 10 million.
+2. Documents that agree on all registers of any band fall into one rough group. Bands are
+   as long as they can be while a pair at the threshold is missed with a probability below
+   one in a million: 48 bands of eight registers at 85 %, 64 bands of six at 80 %.
 3. Rough groups are cut into blocks of bounded size. In a block the similarity of pairs is
    estimated by likelihood from the registers that are equal, higher and lower, and pairs
    that may reach the threshold are confirmed on their full sets, the likeliest first.
@@ -41,22 +42,37 @@ from tickframe.llm.words import split_words, text_slices, word_codes
 from tickframe.workspace import ship_package
 
 WIDTH = 5
+#: Least similarity of linked documents in percent.
 THRESHOLD = 85
-BANDS, ROWS = 48, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 384
+#: Probability with which a pair at the threshold may share no band.
+MISSED = 1e-6
 #: Spacing of the register steps, and the scale that puts small sets above step 0.
 BASE, SCALE = 1.001, 20.0
-#: Sets smaller than this reach the threshold only with an equal set.
-LEAST_SHARED = 6
 BLOCK = 512
 #: Nodes of a large group that are compared with all others, on average.
 HUBS = 8
-#: Five standard errors of the estimate below the threshold.
-LIKELY = THRESHOLD / 100 - 5 * math.sqrt(0.85 * 0.15 / REGISTERS)
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def band_rows(threshold: int) -> int:
+    """Registers in a band: the most that still bring pairs at the threshold together."""
+    missed = lambda rows: (1 - (threshold / 100) ** rows) ** (REGISTERS // rows)
+    return max(n for n in range(1, REGISTERS) if REGISTERS % n == 0 and (n == 1 or missed(n) <= MISSED))
+
+
+def least_shared(threshold: int) -> int:
+    """Sets smaller than this reach the threshold only with an equal set."""
+    return math.ceil(threshold / (100 - threshold))
+
+
+def likely(threshold: int) -> float:
+    """Five standard errors of the estimated similarity below the threshold."""
+    share = threshold / 100
+    return share - 5 * math.sqrt(share * (1 - share) / REGISTERS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -119,21 +135,23 @@ def node_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.md5(shingles.tobytes()).digest()[:8], "little", signed=True)
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
+def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key per band of each sketch."""
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) * GOLDEN, (len(sketch), BANDS))
-    for row in range(ROWS):
-        keys = mix(keys + sketch[:, row::ROWS].astype(np.uint64) + GOLDEN)
+    bands = REGISTERS // rows
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64) * GOLDEN, (len(sketch), bands))
+    for row in range(rows):
+        keys = mix(keys + sketch[:, row::rows].astype(np.uint64) + GOLDEN)
     return keys.view(np.int64)
 
 
-def sketch_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch_documents(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     """Key, text mark, set size, node and band keys of each text."""
+    least, rows = least_shared(threshold), band_rows(threshold)
     for part in text_slices(batches):
         sets = shingle_sets(part.column("text"))
         nodes = [node_of(s) if len(s) else None for s in sets]
-        first = {node: i for i, node in enumerate(nodes) if len(sets[i]) >= LEAST_SHARED}
-        keys = dict(zip(first, band_keys(registers([sets[i] for i in first.values()]))))
+        first = {node: i for i, node in enumerate(nodes) if len(sets[i]) >= least}
+        keys = dict(zip(first, band_keys(registers([sets[i] for i in first.values()]), rows)))
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("key"),
@@ -163,10 +181,10 @@ def similarity(same: np.ndarray, more: np.ndarray, less: np.ndarray, size: int,
     return levels[np.argmax(fit, axis=0), 0]
 
 
-def confirmed_links(table: pa.Table) -> pa.Table:
+def confirmed_links(table: pa.Table, threshold: int) -> pa.Table:
     """Links that connect the same nodes of a block as all its links do."""
     table = table.combine_chunks()
-    sets, kept = [], []
+    sets, kept, least = [], [], likely(threshold)
     for part in text_slices(iter(table.to_batches())):
         sets += shingle_sets(part.column("text"))
     nodes = table["node"].to_pylist()
@@ -189,16 +207,16 @@ def confirmed_links(table: pa.Table) -> pa.Table:
         j = np.arange(i + 1, end)
         # where two slices of a group meet, only pairs across them are compared
         j = j[(half[i] == 0) | (half[j] != half[i])]
-        j = j[100 * np.minimum(sizes[i], sizes[j]) >= THRESHOLD * np.maximum(sizes[i], sizes[j])]
+        j = j[100 * np.minimum(sizes[i], sizes[j]) >= threshold * np.maximum(sizes[i], sizes[j])]
         if not len(j):
             continue
         same = (sketch[j] == sketch[i]).sum(axis=1)
-        near = same >= (LIKELY - 0.1) * REGISTERS
+        near = same >= (least - 0.1) * REGISTERS
         j, same = j[near], same[near]
         if len(j):
             more = (sketch[i] > sketch[j]).sum(axis=1)
             alike = similarity(same, more, REGISTERS - same - more, sizes[i], sizes[j])
-            pairs += [(-a, i, int(k)) for a, k in zip(alike.tolist(), j) if a >= LIKELY]
+            pairs += [(-a, i, int(k)) for a, k in zip(alike.tolist(), j) if a >= least]
     root = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -212,7 +230,7 @@ def confirmed_links(table: pa.Table) -> pa.Table:
         a, b = find(i), find(j)
         if a != b:
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= THRESHOLD * (sizes[i] + sizes[j] - shared):
+            if 100 * shared >= threshold * (sizes[i] + sizes[j] - shared):
                 root[b] = a
                 links.append((nodes[order[i]], nodes[order[j]]))
     u, v = zip(*links) if links else ((), ())
@@ -313,18 +331,21 @@ def texts_of(groups: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
     return stored(rows.join(wanted, same_row).select("node", "text"), "grouped-texts")
 
 
-def links_in(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+def links_in(blocks: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """Confirmed links of all blocks."""
     return (
         texts.join(blocks, "node")
         .select("block", "component", "half", "node", "text")
         .groupBy("block")
-        .applyInArrow(confirmed_links, "u bigint, v bigint")
+        .applyInArrow(lambda table: confirmed_links(table, threshold), "u bigint, v bigint")
     )
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document: key, n_shingles and component_id."""
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", threshold: int = THRESHOLD) -> DataFrame:
+    """One row per document: key, n_shingles and component_id.
+
+    Documents are linked from a similarity of ``threshold`` percent.
+    """
     ship_package(docs.sparkSession)
     rows = docs.select(
         F.col(key).alias("key"), F.col("text").alias("text"), F.xxhash64("text").alias("mark")
@@ -332,7 +353,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     kind = rows.schema["key"].dataType.simpleString()
     sketches = stored(
         rows.mapInArrow(
-            sketch_documents,
+            lambda batches: sketch_documents(batches, threshold),
             f"key {kind}, mark bigint, n_shingles bigint, node bigint, bands array<bigint>",
         ),
         "shingle-sketches",
@@ -345,11 +366,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     groups = rough_groups(sketches)
     texts = texts_of(groups, named, rows)
-    linked = connected(links_in(blocks_of(groups), texts))
+    linked = connected(links_in(blocks_of(groups), texts, threshold))
     left = stored(open_blocks(groups, linked), "open-blocks")
     if not left.isEmpty():
         known = linked.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        linked = connected(known.union(links_in(left, texts)))
+        linked = connected(known.union(links_in(left, texts, threshold)))
     names = (
         named.join(linked, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"), "shown.key")
@@ -370,13 +391,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The documents that name their near-duplicate group, with all their columns.
 
     Rows that share an identifier stay or go together.
     """
     kept = (
-        near_duplicate_groups(docs)
+        near_duplicate_groups(docs, threshold=threshold)
         .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .select(F.col("doc_id").alias("kept_id"))
         .distinct()
