@@ -1,14 +1,15 @@
 """Document quality scores from random-indexing word vectors.
 
-Every word ending has a fixed sparse random index vector. Its word vector is the sum of
-the index vectors of its neighbours over the whole corpus, so endings used alike get like
-vectors; rare and invented words share the vector of their ending. A document is the mean
+Every distinct word has a fixed sparse random index vector. Its word vector is the sum of the
+index vectors of its neighbours over the whole corpus, so words used alike get like vectors.
+The vector of its ending is added at a fixed length, which helps rare words and hardly moves
+common ones. A document is the mean
 of its words' vectors, their spread, and how much neighbours agree. A two-layer network
 scores it, and a temperature fitted on rows it was not trained on calibrates the
 probability.
 
-Endings are hashed into a fixed number of rows, so the vector table has the same size for
-any corpus. The network is fitted on at most ``SAMPLE`` labelled documents, taken in hash
+The table of word vectors grows with the corpus and is joined in Spark; only that of endings has
+a fixed size. The network is fitted on at most ``SAMPLE`` labelled documents, taken in hash
 order. Texts without words, null ones included, get the score of an all-zero document.
 Repeated rows are scored like any other; labels that are null or lack a document are unused.
 """
@@ -21,11 +22,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.storage import documents, stored
-from tickframe.llm.words import owners, split_words, text_slices
+from tickframe.llm.words import owners, split_words, text_slices, word_codes
 from tickframe.workspace import ship_package
 
 ROWS, DIMENSIONS, NONZERO = 1 << 14, 32, 4
@@ -34,53 +36,99 @@ REACH = 2
 SAMPLE = 40_000
 HIDDEN = 32
 
-#: The dimensions in which each row's index vector is not zero, and the signs there.
-PLACES = np.random.default_rng(1).permuted(np.tile(np.arange(DIMENSIONS), (ROWS, 1)), axis=1)[:, :NONZERO]
-SIGNS = np.random.default_rng(2).choice([-1.0, 1.0], (ROWS, NONZERO))
+#: Length of the ending's share in a word vector; one occurrence of the word adds about 4.
+ENDING_SHARE = 8.0
+#: Bytes of text whose words are numbered together, and words whose vectors are pooled at a time.
+BLOCK_BYTES, POOLED_WORDS = 8 << 20, 200_000
+NAMES = [f"d{i}" for i in range(DIMENSIONS)]
 
 
-def endings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table row of each word's ending, and the offsets of each text's words."""
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each word's place among the distinct words, the texts' offsets, and the distinct
+    words as 64-bit numbers and as text."""
     words, offsets = split_words(texts)
-    coded = pc.utf8_slice_codeunits(words, -ENDING).dictionary_encode()
+    codes, distinct = word_codes(words)
     if not len(words):
-        return np.zeros(0, np.int64), offsets
-    rows = pd.util.hash_array(coded.dictionary.to_numpy(False), categorize=False) % ROWS
-    return rows.astype(np.int64)[coded.indices.to_numpy(False)], offsets
+        return codes, offsets, np.zeros(0, np.uint64), distinct
+    return codes, offsets, pd.util.hash_array(distinct.to_numpy(False), categorize=False), distinct
+
+
+def index_vectors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The dimensions in which each word's index vector is not zero, and the signs there."""
+    width = DIMENSIONS // NONZERO
+    steps = np.arange(NONZERO, dtype=np.uint64)
+    places = (words[:, None] >> (steps * np.uint64(8))) % np.uint64(width) + steps * np.uint64(width)
+    signs = (words[:, None] >> (steps + np.uint64(40))) % np.uint64(2)
+    return places.astype(np.int64), signs * 2.0 - 1.0
 
 
 def sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row of the vector table the summed index vectors of its words' neighbours."""
-    total = np.zeros(ROWS * DIMENSIONS)
-    for part in text_slices(batches, limit=4 << 20):
-        words, offsets = endings(part.column("text"))
+    """Per distinct word the summed index vectors of its neighbours, and its ending's row."""
+    for part in text_slices(batches, limit=BLOCK_BYTES):
+        codes, offsets, words, distinct = distinct_words(part.column("text"))
+        if not len(words):
+            continue
+        places, signs = index_vectors(words)
+        total = np.zeros(len(words) * DIMENSIONS)
         text = owners(offsets)
         for step in range(1, REACH + 1):
             together = text[step:] == text[:-step]
-            a, b = words[:-step][together], words[step:][together]
+            a, b = codes[:-step][together], codes[step:][together]
             for one, other in ((a, b), (b, a)):
                 for i in range(NONZERO):
                     total += np.bincount(
-                        one * DIMENSIONS + PLACES[other, i], SIGNS[other, i], minlength=len(total)
+                        one * DIMENSIONS + places[other, i], signs[other, i], minlength=len(total)
                     )
-    total = total.reshape(ROWS, DIMENSIONS)
-    used = np.flatnonzero(total.any(axis=1))
-    columns = [pa.array(used), *(pa.array(c) for c in total[used].T)]
-    yield pa.RecordBatch.from_arrays(columns, names=["row", *(f"d{i}" for i in range(DIMENSIONS))])
-
-
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """The table of word vectors over all texts: a fixed number of rows of length one."""
-    names = [f"d{i}" for i in range(DIMENSIONS)]
-    sums = (
-        texts.mapInArrow(sum_neighbours, "row bigint, " + ", ".join(f"{n} double" for n in names))
-        .groupBy("row")
-        .agg(*(F.sum(n).alias(n) for n in names))
-        .toArrow()
+        ends = pc.utf8_slice_codeunits(distinct, -ENDING).to_numpy(False)
+        rows = (pd.util.hash_array(ends, categorize=False) % ROWS).astype(np.int64)
+        columns = [pa.array(words.view(np.int64)), pa.array(rows), *map(pa.array, total.reshape(-1, DIMENSIONS).T)]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "row", *NAMES])
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one; zero stays."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def word_vectors(texts: DataFrame) -> DataFrame:
+    """The vector of every distinct word, as half-precision numbers: word and vector."""
+    total = [F.sum(n).alias(n) for n in NAMES]
+    sums = stored(
+        texts.mapInArrow(sum_neighbours, "word bigint, row bigint, " + ", ".join(f"{n} double" for n in NAMES))
+        .groupBy("word")
+        .agg(F.min("row").alias("row"), *total),
+        "word-contexts",
     )
+    by_ending = sums.groupBy("row").agg(*total).toArrow()
     table = np.zeros((ROWS, DIMENSIONS), dtype=np.float32)
-    table[sums["row"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], axis=1)
-    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+    table[by_ending["row"].to_numpy()] = np.stack([by_ending[n].to_numpy() for n in NAMES], axis=1)
+    shared = texts.sparkSession.sparkContext.broadcast(unit(table))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.stack([batch.column(n).to_numpy() for n in NAMES], axis=1)
+            ending = shared.value[batch.column("row").to_numpy()]
+            vectors = unit(own + ENDING_SHARE * ending).astype(np.float16)
+            column = pa.array([v.tobytes() for v in vectors], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), column], names=["word", "vector"])
+
+    return sums.mapInArrow(finish, "word bigint, vector binary")
+
+
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: keys, words per text, each word's place, and the distinct words."""
+    task = TaskContext.get().partitionId()
+    for i, part in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
+        codes, offsets, words, _ = distinct_words(part.column("text"))
+        one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        columns = [
+            pa.array([f"{task}:{i}"]),
+            one_row(part.column("key")),
+            one_row(pa.array(np.diff(offsets), pa.int64())),
+            one_row(pa.array(codes.astype(np.int32))),
+            one_row(pa.array(words.view(np.int64))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "keys", "lengths", "codes", "words"])
 
 
 def pool(words: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -103,21 +151,50 @@ def pool(words: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarra
     return out
 
 
+def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Key and pooled vector of every text of a block, given the vectors of its words."""
+    keys, lengths, codes = (block[n].combine_chunks().flatten() for n in ("keys", "lengths", "codes"))
+    codes = codes.to_numpy(False)
+    table = np.zeros((int(codes.max(initial=-1)) + 1, DIMENSIONS), dtype=np.float32)
+    if len(answers):
+        found = np.frombuffer(b"".join(answers["vector"].to_pylist()), np.float16)
+        table[answers["place"].to_numpy()] = found.reshape(-1, DIMENSIONS)
+    offsets = np.concatenate([[0], np.cumsum(lengths.to_numpy(False))]).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // POOLED_WORDS)) + 1
+    vectors = []
+    for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+        part = offsets[a : b + 1]
+        vectors += list(pool(codes[part[0] : part[-1]], part - part[0], table))
+    return pa.table({"key": keys, "vector": pa.array(vectors, pa.list_(pa.float32()))})
+
+
 def document_vectors(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Per document its key and pooled vector."""
+    """Per document its key and pooled vector.
+
+    Texts stay where they are: blocks of word numbers meet the vectors of their distinct words.
+    """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
-    table = docs.sparkSession.sparkContext.broadcast(word_vectors(rows.select("text")))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=1 << 20):
-            vectors = pool(*endings(part.column("text")), table.value)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(list(vectors), pa.list_(pa.float32()))], names=["key", "vector"]
-            )
-
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"key {kind}, vector array<float>").withColumnRenamed("key", key)
+    blocks = stored(
+        rows.mapInArrow(
+            number_words,
+            f"block string, keys array<{kind}>, lengths array<bigint>, codes array<int>, words array<bigint>",
+        ),
+        "numbered-words",
+    )
+    answers = (
+        blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
+        .join(word_vectors(rows.select("text")), "word")
+        .select("asker", "place", "vector")
+    )
+    return (
+        blocks.select("block", "keys", "lengths", "codes")
+        .groupBy("block")
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(describe, f"key {kind}, vector array<float>")
+        .withColumnRenamed("key", key)
+    )
 
 
 class Network:
