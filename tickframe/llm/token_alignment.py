@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,8 +70,11 @@ def byte_pieces(content: str) -> list[bytes]:
     return [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
 
 
-def align(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
-    """Groups of two id sequences over the same bytes, as text, and their overlapping pairs."""
+def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
+    """Groups of two id sequences over the same bytes, as text, and their overlapping pairs.
+
+    A pair is one number, with the first id above 32 bits of the second.
+    """
     groups, links, group_a, group_b = [], [], [], []
     i = j = end_a = end_b = 0
     while i < len(a) or j < len(b):
@@ -85,7 +89,7 @@ def align(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) ->
         else:
             group_b.append(str(b[j]))
             end_b, j = end_b + size_b[b[j]], j + 1
-        links.append((a[i - 1], b[j - 1]))
+        links.append(a[i - 1] << 32 | b[j - 1])
     groups.append(f"{','.join(group_a)}|{','.join(group_b)}")
     return ";".join(groups), links
 
@@ -99,7 +103,7 @@ class Aligner:
         self.size_a, self.size_b = (np.array([len(p) for p in x]) for x in (self.of_a, self.of_b))
         self.lists = self.size_a.tolist(), self.size_b.tolist()
         self.marked_a, self.marked_b = (np.array([p[:1] == b" " for p in x]) for x in (self.of_a, self.of_b))
-        self.memo, self.groups, self.links = {}, [], []
+        self.memo, self.groups, self.links, self.sizes = {}, [], array("q"), array("q")
 
     def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text by both tokenisers, none where either changes the text."""
@@ -130,7 +134,8 @@ class Aligner:
                 number = memo[ids] = len(self.groups)
                 groups, links = align(*(np.frombuffer(x, "<u4").tolist() for x in ids), *self.lists)
                 self.groups.append(groups)
-                self.links.append(links)
+                self.links.extend(links)
+                self.sizes.append(len(links))
             found.append(number)
             i, j = p, q
         return found, len(shared_a)
@@ -161,9 +166,8 @@ def _block(aligner: Aligner, rows: list[tuple], keys: pa.Array, buckets: int, nu
     figures, windows = zip(*rows)
     offsets = np.concatenate([[0], np.cumsum([len(w) for w in windows], dtype=np.int64)])
     windows = np.concatenate([np.zeros(0, np.int64), *windows])
-    sizes = np.array([len(x) for x in aligner.links], np.int64)
-    pairs = np.array([a << 32 | b for x in aligner.links for a, b in x], np.int64)
-    distinct, link = np.unique(pairs, return_inverse=True)
+    sizes = np.array(aligner.sizes, np.int64)
+    distinct, link = np.unique(np.array(aligner.links, np.int64), return_inverse=True)
     held = _documents_per_link(offsets, windows, sizes, link, len(distinct))
     a, b = (distinct >> 32).astype("<u4"), (distinct & 0xFFFFFFFF).astype("<u4")
     order, asked = questions(a % buckets, buckets, a, b, held.astype("<u4"))
