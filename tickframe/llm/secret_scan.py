@@ -254,14 +254,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The same documents with every secret replaced by ``[secret]``."""
-    limits = natural_limits(scan(docs))
-    text = F.col("text")
+    """The same documents with every secret replaced by ``[secret]``.
+
+    Each row is written once with its spans, and both the limits and the masked texts come
+    from there.
+    """
+    scanned = stored(scan(docs.select(F.struct("*").alias("row"), "text"), "row"), "secret-rows")
+    found = with_random(F.col("base"), F.col("candidates"), natural_limits(scanned))
     mask = lambda span, at: F.when(span.start >= at, F.lit(MASK)).otherwise("")
-    rows = scan(docs.select(F.struct("*").alias("row"), "text"), "row", "text").withColumn(
-        "found", with_random(F.col("base"), F.col("candidates"), limits)
-    )
-    masked = replaced(text, F.col("found"), mask)
-    return rows.select(
-        *(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
-    )
+    rows = scanned.select("row", found.alias("found"))
+    masked = replaced(F.col("row.text"), F.col("found"), mask)
+    return rows.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
