@@ -61,7 +61,7 @@ def bucket_bars(
     return t.groupBy(*keys, "bucket").agg(*aggs)
 
 
-PARTIAL_KEYS = ["expiry_num", "expiry", "bucket"]
+PARTIAL_KEYS = ["expiry_num", "bucket"]
 
 
 def bucket_partials(candidates: DataFrame, keys: list[str], width_seconds: int) -> DataFrame:
@@ -69,11 +69,13 @@ def bucket_partials(candidates: DataFrame, keys: list[str], width_seconds: int)
 
     Besides OHLC each row keeps the order keys of its open and close and a flag for
     lines with a malformed time, so partials from separate inputs (stream batches)
-    merge exactly with ``merge_partials``.
+    merge exactly with ``merge_partials``. Spellings of one expiry (202411 and 0202411)
+    are one group; ``expiry`` holds the smallest.
     """
     t = candidates.withColumn("bucket", bucket_start(F.col("ts_sec"), width_seconds))
     key = order_key(F.col("ts_sec") - F.col("bucket"), F.col("line_no"), F.col("price"))
     return t.groupBy(*keys, *PARTIAL_KEYS).agg(
+        F.min("expiry").alias("expiry"),
         F.min(key).alias("open_key"),
         F.min_by(F.col("price"), key).alias("open"),
         F.max(F.col("price")).alias("high"),
@@ -81,12 +83,14 @@ def bucket_partials(candidates: DataFrame, keys: list[str], width_seconds: int)
         F.max(key).alias("close_key"),
         F.max_by(F.col("price"), key).alias("close"),
         F.max(F.col("ts_sec").isNull()).alias("bad"),
+        F.min(F.when(F.col("ts_sec").isNull(), F.col("line_no"))).alias("bad_line"),
     )
 
 
 def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     """Combine partial bucket aggregates of the same bucket into one."""
     return partials.groupBy(*keys, *PARTIAL_KEYS).agg(
+        F.min("expiry").alias("expiry"),
         F.min("open_key").alias("open_key"),
         F.min_by("open", "open_key").alias("open"),
         F.max("high").alias("high"),
@@ -94,6 +98,20 @@ def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.max("close_key").alias("close_key"),
         F.max_by("close", "close_key").alias("close"),
         F.max("bad").alias("bad"),
+        F.min("bad_line").alias("bad_line"),
+    )
+
+
+def rejected_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose front month holds a malformed time, with the first line that does."""
+    per_expiry = partials.groupBy(*keys, "expiry_num").agg(
+        F.min("expiry").alias("front_expiry"), F.min("bad_line").alias("bad_line")
+    )
+    front = per_expiry.groupBy(*keys).agg(F.min(F.struct("expiry_num", "front_expiry", "bad_line")).alias("f"))
+    return front.where(F.col("f.bad_line").isNotNull()).select(
+        *keys,
+        "f.front_expiry",
+        F.concat(F.lit("malformed date or time in line "), F.col("f.bad_line")).alias("reason"),
     )
 
 
@@ -109,18 +127,21 @@ def front_bars_from_partials(
     key's buckets, a few thousand rows at most. Returns ``keys``, ``front_expiry``,
     ``bucket`` and the OHLC columns.
     """
-    by_key, by_expiry = Window.partitionBy(*keys), Window.partitionBy(*keys, "expiry")
-    front = F.min(F.struct("expiry_num", "expiry")).over(by_key)
-    bars = partials.withColumns({"front": front, "front_bad": F.max("bad").over(by_expiry)}).where(
-        (F.col("expiry") == F.col("front.expiry")) & F.col("bucket").isNotNull()
-    )
+    by_key, by_expiry = Window.partitionBy(*keys), Window.partitionBy(*keys, "expiry_num")
+    bars = partials.withColumns(
+        {
+            "front": F.min("expiry_num").over(by_key),
+            "front_bad": F.max("bad").over(by_expiry),
+            "front_expiry": F.min("expiry").over(by_expiry),
+        }
+    ).where((F.col("expiry_num") == F.col("front")) & F.col("bucket").isNotNull())
     if reject_malformed:
         bars = bars.where(~F.col("front_bad"))
     if not keep_empty:
         bars = bars.where(F.col("open").isNotNull())
     return bars.select(
         *keys,
-        F.col("expiry").alias("front_expiry"),
+        "front_expiry",
         "bucket",
         "open",
         "high",

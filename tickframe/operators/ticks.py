@@ -25,9 +25,10 @@ INDEX_FUTURES = ("TX", "MTX", "TMF")
 MAIN_PRODUCT = "TX"
 
 
-def typed_ticks(lines: DataFrame) -> DataFrame:
+def typed_ticks(lines: DataFrame, *kept: str) -> DataFrame:
     """Raw trade lines with typed columns added; unused columns are pruned by Catalyst."""
     return lines.select(
+        *kept,
         "line_id",
         "archive",
         "line_no",
@@ -82,13 +83,14 @@ def front_months(candidates: DataFrame, keys: list[str]) -> DataFrame:
     Also reports ``front_bad``: whether a line of that expiry has a malformed timestamp.
     The result has one row per key, so it is small next to the lines.
     """
-    per_expiry = candidates.groupBy(*keys, "expiry_num", "expiry").agg(
-        F.max(F.col("ts_sec").isNull()).alias("bad")
+    per_expiry = candidates.groupBy(*keys, "expiry_num").agg(
+        F.min("expiry").alias("expiry"), F.max(F.col("ts_sec").isNull()).alias("bad")
     )
     return per_expiry.groupBy(*keys).agg(
         F.min(F.struct("expiry_num", "expiry", "bad")).alias("f")
     ).select(
         *keys,
+        F.col("f.expiry_num").alias("expiry_num"),
         F.col("f.expiry").alias("front_expiry"),
         F.col("f.bad").alias("front_bad"),
     )
@@ -110,8 +112,4 @@ def front_month_lines(
     fronts = front_months(cand, keys)
     if reject_malformed:
         fronts = fronts.where(~F.col("front_bad"))
-    return cand.join(
-        fronts.withColumnRenamed("front_expiry", "expiry").drop("front_bad"),
-        [*keys, "expiry"],
-        "inner",
-    )
+    return cand.join(fronts.select(*keys, "expiry_num"), [*keys, "expiry_num"], "left_semi")

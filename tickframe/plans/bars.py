@@ -8,6 +8,8 @@ end. The other jobs vary the width, the products, the label or the gap handling.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ from tickframe.operators.ticks import (
     outright_candidates,
     typed_ticks,
 )
+from tickframe.sinks.bar_table import BarTable
 from tickframe.sources.tables import TICK_LINES, read_table
+from tickframe.workspace import job_dir
 
 MINUTE = 60
 HOUR = 3600
@@ -167,9 +171,15 @@ def bars_from_ticks(
     )
 
 
-def ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Front-month TX one-minute bars per archive, labelled with the bar end."""
-    return bars_from_ticks(ticks(spark, data_dir), MINUTE)
+def ticks_to_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Front-month TX one-minute bars per archive, labelled with the bar end.
+
+    One aggregate over the lines gives the bars, a text file per archive date below
+    ``folder`` (a new one where none is given) and the report of rejected archives.
+    """
+    table = BarTable(folder or f"{job_dir(spark, 'ticks_to_bars', data_dir)}/{uuid.uuid4().hex}")
+    table.publish(spark, table.add(ticks(spark, data_dir), "all"))
+    return table.bars(spark)
 
 
 def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,10 +274,10 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     night = (tod >= F.lit(15 * 3600)) | (tod < F.lit(5 * 3600 + 1))
     session = F.when(F.col("ts_sec").isNotNull(), F.when(night, F.lit("night")).otherwise(F.lit("day")))
     lines = cand.select(
-        "line_id", "archive_date", "expiry_num", "expiry", "ts_sec", "line_no", "price",
+        "line_id", "archive_date", "expiry_num", "ts_sec", "line_no", "price",
         session.alias("session"),
     ).dropDuplicates(["line_id"])
-    keys = ["archive_date", "expiry_num", "expiry", "session"]
+    keys = ["archive_date", "expiry_num", "session"]
     bucket = bucket_start(F.col("ts_sec"), MINUTE)
     key = order_key(F.col("ts_sec") - bucket, F.col("line_no"), F.col("price"))
     minute = lines.groupBy(*keys, bucket.alias("bucket")).agg(
@@ -281,10 +291,9 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("close", priced).alias("close"),
         F.sum("trades").alias("trades"),
     )
-    expiry_key = F.struct("expiry_num", "expiry")
-    front = F.min(expiry_key).over(Window.partitionBy("archive_date"))
+    front = F.min("expiry_num").over(Window.partitionBy("archive_date"))
     return (
-        per_session.withColumn("is_front", expiry_key == front)
+        per_session.withColumn("is_front", F.col("expiry_num") == front)
         .where(F.col("is_front") & F.col("session").isNotNull() & (F.col("trades") > 0))
         .select("archive_date", "session", "open", "high", "low", "close", "trades")
     )
@@ -301,31 +310,31 @@ def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    keys = ["archive_date", "product", "expiry_num", "expiry"]
+    keys = ["archive_date", "product", "expiry_num"]
     cand = outright_candidates(ticks(spark, data_dir), ("TX", "MTX", "TMF"))
     bucket = bucket_start(F.col("ts_sec"), MINUTE)
     key = order_key(F.col("ts_sec") - bucket, F.col("line_no"), F.col("price"))
     minute = cand.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.max_by("price", key).alias("close")
+        F.max_by("price", key).alias("close"), F.min("expiry").alias("expiry")
     )
     per_expiry = minute.groupBy(*keys).agg(
+        F.min("expiry").alias("expiry"),
         F.max_by("close", F.when(F.col("close").isNotNull(), F.col("bucket"))).alias("last_price")
     )
-    expiry_key = F.struct("expiry_num", "expiry")
-    front = F.min(expiry_key).over(Window.partitionBy("archive_date", "product"))
+    front = F.min("expiry_num").over(Window.partitionBy("archive_date", "product"))
     last = (
-        per_expiry.withColumn("is_front", expiry_key == front)
+        per_expiry.withColumn("is_front", F.col("expiry_num") == front)
         .where(F.col("is_front") & F.col("last_price").isNotNull())
     )
     w = Window.partitionBy("product").orderBy("archive_date")
-    prev = F.lag("expiry").over(w)
+    prev = F.lag("expiry_num").over(w)
     return last.select(
         "archive_date",
         "product",
         F.col("expiry").alias("front_expiry"),
         "last_price",
         F.when(prev.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(prev != F.col("expiry"))
+        .otherwise(prev != F.col("expiry_num"))
         .alias("rolled"),
     )
 
@@ -339,20 +348,20 @@ def futures_basis_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    keys = ["archive_date", "expiry_num", "expiry"]
+    keys = ["archive_date", "expiry_num"]
     cand = outright_candidates(ticks(spark, data_dir), (MAIN_PRODUCT,))
     day_start = F.unix_date("archive_date").cast("long") * F.lit(86400)
     offset = F.col("ts_sec") - day_start
     in_session = (offset >= F.lit(8 * 3600 + 45 * 60)) & (offset <= F.lit(13 * 3600 + 45 * 60))
     key = order_key(offset, F.col("line_no"), F.when(in_session, F.col("price")))
     per_expiry = cand.groupBy(*keys).agg(
+        F.min("expiry").alias("expiry"),
         F.max(F.col("ts_sec").isNull()).alias("bad"),
         F.max_by("price", key).alias("tx_close"),
     )
-    expiry_key = F.struct("expiry_num", "expiry")
-    front = F.min(expiry_key).over(Window.partitionBy("archive_date"))
+    front = F.min("expiry_num").over(Window.partitionBy("archive_date"))
     return (
-        per_expiry.withColumn("is_front", expiry_key == front)
+        per_expiry.withColumn("is_front", F.col("expiry_num") == front)
         .where(F.col("is_front") & ~F.col("bad") & F.col("tx_close").isNotNull())
         .select("archive_date", F.col("expiry").alias("front_expiry"), "tx_close")
     )
@@ -373,36 +382,27 @@ __all__ = [
 ]
 
 
-def bar_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship's bars rendered as one charting text file per archive date."""
-    from tickframe.sinks.text_files import render_bar_text
-
-    return render_bar_text(ticks_to_bars(spark, data_dir))
-
-
 def bar_text_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the bar text files into ``folder`` (a rerun overwrites) and return them."""
-    from tickframe.sinks.text_files import read_named_files, write_named_files
-    from tickframe.workspace import job_dir
+    """Write the bars of each archive date as a charting text file and return the files.
 
-    folder = folder or f"{job_dir(spark, 'bar_text_files', data_dir)}/files"
-    write_named_files(spark, bar_text_rows(spark, data_dir), folder)
-    return read_named_files(spark, folder)
+    A rerun into the same ``folder`` overwrites the files of the same dates.
+    """
+    folder = folder or job_dir(spark, "bar_text_files", data_dir)
+    ticks_to_bars(spark, data_dir, folder)
+    return BarTable(folder).files(spark)
 
 
 def resume_bar_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Backfill bar files, skipping archives whose file an earlier run already finished.
+    """Backfill bar files, skipping archives that an earlier run already finished.
 
     A file only appears under its final name once complete, so a present file marks a
-    finished archive; the rest are computed and written. Returns every file at the end.
+    finished archive, and so does a reported rejection. The lines of finished archives are
+    dropped before anything is computed from them. Returns every file at the end.
     """
-    from tickframe.sinks.files import list_files
-    from tickframe.sinks.text_files import read_named_files, write_named_files
-    from tickframe.workspace import job_dir
-
-    folder = folder or f"{job_dir(spark, 'bar_backfill', data_dir)}/files"
-    finished = [n for n in list_files(spark, folder) if n.endswith(".txt")]
-    done = spark.createDataFrame([(n,) for n in finished], "file_name string")
-    todo = bar_text_rows(spark, data_dir).join(done, "file_name", "left_anti")
-    write_named_files(spark, todo, folder)
-    return read_named_files(spark, folder)
+    table = BarTable(folder or job_dir(spark, "bar_backfill", data_dir))
+    finished = table.finished(spark)
+    left = ticks(spark, data_dir).where(F.col("archive_date").isNotNull())
+    if finished:
+        left = left.where(~F.col("archive_date").isin(finished))
+    table.publish(spark, table.add(left, "backfill"))
+    return table.files(spark)

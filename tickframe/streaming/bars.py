@@ -1,72 +1,23 @@
 """The flagship bar job on trade lines arriving as a stream.
 
-Lines may arrive in any order and batching, and an archive's front month is only
-known from all of its lines, so a batch cannot emit final bars by itself. Each
-micro-batch instead writes mergeable per-bucket partial aggregates under a folder
-named by its batch id (a replayed batch rewrites its own folder, never doubling), then
-recomputes the bars of the archives it touched from all their partials and overwrites
-just those archives' partitions of the bar table. The stream's offsets live in its
-checkpoint folder, so a restart resumes after the last committed batch; once all
-lines are processed the bar table equals the batch job's result.
+Lines may arrive in any order and batching, and an archive's front month is only known from
+all of its lines, so a batch cannot emit final bars by itself. Each micro-batch adds its
+aggregates to a bar table under its own batch id (a replayed batch replaces them, never
+doubling) and publishes the archives it touched again, reading no other archive. The stream's
+offsets live in its checkpoint folder, so a restart resumes after the last committed batch;
+once all lines are processed the bar table equals the batch job's result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickframe.operators.bars import (
-    bucket_partials,
-    front_bars_from_partials,
-    label,
-    merge_partials,
-)
-from tickframe.operators.ticks import MAIN_PRODUCT, outright_candidates, typed_ticks
-from tickframe.sinks.files import has_data
+from tickframe.operators.ticks import MAIN_PRODUCT, typed_ticks
+from tickframe.sinks.bar_table import MINUTE, BarTable
 from tickframe.sources.tables import TICK_LINES
 from tickframe.streaming.sources import stream_table
 from tickframe.workspace import job_dir, shared_root
 
-MINUTE = 60
-KEYS = ["archive_date"]
-
-
-def _batch_writer(spark: SparkSession, root: str, width_seconds: int, symbols):
-    partials_dir = f"{root}/partials"
-    bars_dir = f"{root}/bars"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cand = outright_candidates(typed_ticks(batch), symbols)
-        part = bucket_partials(cand, KEYS, width_seconds)
-        part.write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
-        touched = part.select(*KEYS).distinct()
-        everything = spark.read.parquet(partials_dir).drop("batch")
-        merged = merge_partials(everything.join(touched, KEYS, "left_semi"), KEYS)
-        bars = front_bars_from_partials(merged, KEYS).select(
-            "archive_date",
-            label(F.col("bucket"), width_seconds, end=True).alias("bar_end"),
-            "open",
-            "high",
-            "low",
-            "close",
-        )
-        # an archive that became rejected keeps one marker row without a bar, which
-        # replaces its earlier bars in the partition overwrite; readers skip it
-        rejected = touched.join(bars.select(*KEYS).distinct(), KEYS, "left_anti").select(
-            "archive_date",
-            F.lit(None).cast("timestamp_ntz").alias("bar_end"),
-            *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        )
-        (
-            bars.unionByName(rejected)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("archive_date")
-            .parquet(bars_dir)
-        )
-
-    return write
-
 
 def run_stream_bars(
     spark: SparkSession,
@@ -77,9 +28,14 @@ def run_stream_bars(
     max_files: int | None = None,
 ) -> None:
     """Process every trade line available now, resuming from the stream's checkpoint."""
+    table = BarTable(root, width_seconds, symbols)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        table.publish(spark, table.add(typed_ticks(batch), f"batch-{batch_id}"))
+
     lines = stream_table(spark, data_dir, TICK_LINES, max_files)
     query = (
-        lines.writeStream.foreachBatch(_batch_writer(spark, root, width_seconds, symbols))
+        lines.writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -88,18 +44,8 @@ def run_stream_bars(
 
 
 def read_stream_bars(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/bars"
-    if not has_data(spark, path):
-        return spark.createDataFrame(
-            [],
-            "archive_date date, bar_end timestamp_ntz, open double, high double, "
-            "low double, close double",
-        )
-    return (
-        spark.read.parquet(path)
-        .where(F.col("bar_end").isNotNull())
-        .select("archive_date", "bar_end", "open", "high", "low", "close")
-    )
+    """The bars of everything the stream has processed."""
+    return BarTable(root).bars(spark)
 
 
 def stream_ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
