@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 
@@ -92,18 +91,19 @@ def test_backfill_leaves_finished_archives_alone(spark, landed, tmp_path):
         assert got == want
     table = BarTable(str(folder))
     assert table.finished(spark) == [FIRST, SECOND, THIRD]
-    assert not os.path.exists(folder / "partials" / "archive_date=2024-10-23")
+    stored = spark.read.parquet(str(folder / "partials"))
+    assert {r.archive_date for r in stored.collect()} == {SECOND, THIRD}
 
 
-def test_loads_add_up_and_a_repeated_load_replaces_itself(spark, tmp_path):
+def test_loads_add_up_and_a_repeated_load_changes_nothing(spark, tmp_path):
     table = BarTable(str(tmp_path / "table"))
     first = lines(spark, (23, 5, "TX", "202412", "90030", "3"), (24, 1, "TX", "202412", "90000", "4"))
     second = lines(spark, (23, 1, "TX", "202412", "90010", "9"), (23, 7, "TX", "202412", "90050", "5"))
-    assert table.add(typed_ticks(first), "first") and table.add(typed_ticks(second), "second") == [FIRST]
-    table.add(typed_ticks(second), "second")
+    assert len(table.add(typed_ticks(first))) == 2 and table.add(typed_ticks(second)) == [FIRST]
+    table.add(typed_ticks(second))
     got = {r.archive_date: (r.open, r.high, r.low, r.close) for r in table.bars(spark).collect()}
     assert got == {FIRST: (9.0, 9.0, 3.0, 5.0), SECOND: (4.0, 4.0, 4.0, 4.0)}
     assert table.bars(spark, [SECOND]).count() == 1
     # an older contract that arrives later becomes the front month
-    table.add(typed_ticks(lines(spark, (23, 8, "TX", "202411", "90000", "1"))), "third")
+    table.add(typed_ticks(lines(spark, (23, 8, "TX", "202411", "90000", "1"))))
     assert table.bars(spark, [FIRST]).first().open == 1.0

@@ -178,7 +178,7 @@ def ticks_to_bars(spark: SparkSession, data_dir: str, folder: str | None = None)
     ``folder`` (a new one where none is given) and the report of rejected archives.
     """
     table = BarTable(folder or f"{job_dir(spark, 'ticks_to_bars', data_dir)}/{uuid.uuid4().hex}")
-    table.publish(spark, table.add(ticks(spark, data_dir), "all"))
+    table.publish(spark, table.add(ticks(spark, data_dir)))
     return table.bars(spark)
 
 
@@ -404,5 +404,5 @@ def resume_bar_backfill(spark: SparkSession, data_dir: str, folder: str | None =
     left = ticks(spark, data_dir).where(F.col("archive_date").isNotNull())
     if finished:
         left = left.where(~F.col("archive_date").isin(finished))
-    table.publish(spark, table.add(left, "backfill"))
+    table.publish(spark, table.add(left))
     return table.files(spark)

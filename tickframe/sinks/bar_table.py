@@ -2,12 +2,17 @@
 
 Each load adds mergeable aggregates per archive date, expiry and bucket. Bars, charting text
 files and the report of rejected archives all come from these, and a load touches only the
-archive dates that it brings. A repeated load replaces what it wrote before.
+archive dates that it brings. Merging takes first, last, highest and lowest values, so a load
+that is repeated after a stop changes nothing, and nothing written is ever replaced. The
+aggregates lie in a folder per month, sorted by archive date, so readers of a few dates skip
+the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +33,10 @@ KEYS = ["archive_date"]
 MINUTE = 60
 BARS = "archive_date date, bar_end timestamp_ntz, open double, high double, low double, close double"
 REJECTED = "archive_date date, front_expiry string, reason string"
+PARTIALS = (
+    "archive_date date, expiry_num string, bucket bigint, expiry string, open_key bigint, open double, "
+    "high double, low double, close_key bigint, close double, bad boolean, bad_line bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -38,47 +47,35 @@ class BarTable:
     width_seconds: int = MINUTE
     symbols: tuple[str, ...] = (MAIN_PRODUCT,)
 
-    def add(self, ticks: DataFrame, load: str) -> list[dt.date | None]:
-        """Aggregate typed ticks into the table; returns the archive dates they belong to.
-
-        The name of a load starts with a letter; loading it again replaces its aggregates.
-        """
-        partials = bucket_partials(outright_candidates(ticks, self.symbols), KEYS, self.width_seconds)
-        # an archive has a few thousand buckets at most, so each date is one small file
-        self._write(partials.withColumn("load", F.lit(load)).repartition(*KEYS), "partials", [*KEYS, "load"])
+    def add(self, ticks: DataFrame) -> list[dt.date | None]:
+        """Aggregate typed ticks into the table; returns the archive dates they belong to."""
         spark = ticks.sparkSession
-        if not has_data(spark, f"{self.root}/partials"):
-            return []
-        written = self._partials(spark).where(F.col("load") == load).select(*KEYS).distinct()
-        return [row[0] for row in written.collect()]
-
-    def _write(self, df: DataFrame, name: str, by: list[str]) -> None:
-        """Replace the partitions that these rows belong to."""
+        load = f"{self.root}/partials/load={uuid.uuid4().hex}"
+        partials = bucket_partials(outright_candidates(ticks, self.symbols), KEYS, self.width_seconds)
+        # an archive has a few thousand buckets at most, so a month is one small file
         (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*by)
-            .parquet(f"{self.root}/{name}")
-        )
-
-    def _partials(self, spark: SparkSession, dates: list[dt.date | None] | None = None) -> DataFrame:
-        stored = spark.read.parquet(f"{self.root}/partials").withColumns(
-            {"load": F.col("load").cast("string"), "archive_date": F.col("archive_date").cast("date")}
+            partials.withColumn("month", (12 * F.year("archive_date") + F.month("archive_date")).cast("int"))
+            .repartition("month")
+            .sortWithinPartitions("archive_date")
+            .write.partitionBy("month")
+            .parquet(load)
         )
-        if dates is None:
-            return stored
-        wanted = F.col("archive_date").isin([d for d in dates if d is not None])
-        return stored.where(wanted | F.col("archive_date").isNull() if None in dates else wanted)
+        if not has_data(spark, load):
+            return []
+        return [row[0] for row in spark.read.parquet(load).select(*KEYS).distinct().collect()]
 
     def merged(self, spark: SparkSession, dates: list[dt.date | None] | None = None) -> DataFrame:
         """One row per archive date, expiry and bucket, over all loads; optionally of some dates."""
-        if not has_data(spark, f"{self.root}/partials"):
-            return spark.createDataFrame(
-                [],
-                "archive_date date, expiry_num string, bucket bigint, expiry string, open_key bigint, open double, "
-                "high double, low double, close_key bigint, close double, bad boolean, bad_line bigint",
-            )
-        return merge_partials(self._partials(spark, dates), KEYS)
+        path = f"{self.root}/partials"
+        if not has_data(spark, path):
+            return spark.createDataFrame([], PARTIALS)
+        stored = spark.read.schema(f"{PARTIALS}, load string, month int").parquet(path)
+        if dates is not None:
+            known = [d for d in dates if d is not None]
+            months = sorted({12 * d.year + d.month for d in known})
+            wanted = F.col("month").isin(months) & F.col("archive_date").isin(known)
+            stored = stored.where(wanted | F.col("month").isNull() if None in dates else wanted)
+        return merge_partials(stored, KEYS)
 
     def bars(self, spark: SparkSession, dates: list[dt.date | None] | None = None) -> DataFrame:
         """Front-month bars labelled with their end; rejected archives have none."""
@@ -87,24 +84,23 @@ class BarTable:
         return bars.select("archive_date", end, "open", "high", "low", "close")
 
     def publish(self, spark: SparkSession, dates: list[dt.date | None]) -> None:
-        """Write the text files and the rejections of some archive dates."""
+        """Write the text files and the verdicts of some archive dates."""
         if not dates:
             return
         dated = self.bars(spark, dates).where(F.col("archive_date").isNotNull())
         write_named_files(spark, render_bar_text(dated), f"{self.root}/files")
-        rejected = rejected_from_partials(self.merged(spark, dates), KEYS)
-        accepted = self._partials(spark, dates).select(*KEYS).distinct().join(rejected, KEYS, "left")
-        self._write(accepted.repartition(1), "verdicts", KEYS)
+        merged = self.merged(spark, dates)
+        verdicts = merged.select(*KEYS).distinct().join(rejected_from_partials(merged, KEYS), KEYS, "left")
+        at = F.lit(time.time_ns()).alias("published")
+        verdicts.select("*", at).coalesce(1).write.mode("append").parquet(f"{self.root}/verdicts")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
-        """Published archives that gave no bars for a malformed date or time."""
-        verdicts = self._verdicts(spark)
-        return verdicts.where(F.col("reason").isNotNull()).select("archive_date", "front_expiry", "reason")
-
-    def _verdicts(self, spark: SparkSession) -> DataFrame:
+        """Archives that gave no bars for a malformed date or time when last published."""
         if not has_data(spark, f"{self.root}/verdicts"):
             return spark.createDataFrame([], REJECTED)
-        return spark.read.schema(REJECTED).parquet(f"{self.root}/verdicts")
+        verdicts = spark.read.schema(f"{REJECTED}, published bigint").parquet(f"{self.root}/verdicts")
+        last = verdicts.groupBy(*KEYS).agg(F.max_by(F.struct("front_expiry", "reason"), "published").alias("v"))
+        return last.where(F.col("v.reason").isNotNull()).select(*KEYS, "v.*")
 
     def files(self, spark: SparkSession) -> DataFrame:
         """The text files of accepted archives, each read whole.

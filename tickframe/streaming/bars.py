@@ -2,8 +2,7 @@
 
 Lines may arrive in any order and batching, and an archive's front month is only known from
 all of its lines, so a batch cannot emit final bars by itself. Each micro-batch adds its
-aggregates to a bar table under its own batch id (a replayed batch replaces them, never
-doubling) and publishes the archives it touched again, reading no other archive. The stream's
+aggregates to a bar table (those of a replayed batch change nothing) and publishes the archives it touched again, reading no other archive. The stream's
 offsets live in its checkpoint folder, so a restart resumes after the last committed batch;
 once all lines are processed the bar table equals the batch job's result.
 """
@@ -31,7 +30,7 @@ def run_stream_bars(
     table = BarTable(root, width_seconds, symbols)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        table.publish(spark, table.add(typed_ticks(batch), f"batch-{batch_id}"))
+        table.publish(spark, table.add(typed_ticks(batch)))
 
     lines = stream_table(spark, data_dir, TICK_LINES, max_files)
     query = (
