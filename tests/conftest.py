@@ -97,3 +97,30 @@ def same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
         assert x == y, f"{x} != {y}"
+
+
+TRADE_LINES = (
+    "line_id long, archive string, line_no long, trade_date string, product string, expiry string, "
+    "trade_time string, price string, volume string, near_price string, far_price string, auction string"
+)
+
+
+def trade_lines(spark, *trades):
+    """Made-up trade lines of October 2024: (archive day, line, product, expiry, time, price[, volume])."""
+    cells = []
+    for i, (day, n, product, expiry, time, price, *volume) in enumerate(trades):
+        lots = volume[0] if volume else "2"
+        archive, date = f"Daily_2024_10_{day:02d}.zip", f"202410{day:02d}"
+        cells.append((i, archive, n, date, product, expiry, time, price, lots, "-", "-", ""))
+    return spark.createDataFrame(cells, TRADE_LINES)
+
+
+@pytest.fixture()
+def landed(spark, tmp_path):
+    """Adds made-up trade lines to a data folder of the test's own and returns the folder."""
+
+    def land(*trades) -> str:
+        trade_lines(spark, *trades).write.mode("append").parquet(str(tmp_path / "data" / "tick_lines.parquet"))
+        return str(tmp_path / "data")
+
+    return land

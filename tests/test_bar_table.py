@@ -4,37 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
+from conftest import trade_lines
 from tickframe.operators.ticks import typed_ticks
 from tickframe.plans import bars, ticks
 from tickframe.sinks.bar_table import BarTable
 
-SCHEMA = (
-    "line_id long, archive string, line_no long, trade_date string, product string, expiry string, "
-    "trade_time string, price string, volume string, near_price string, far_price string, auction string"
-)
 FIRST, SECOND, THIRD = (dt.date(2024, 10, d) for d in (23, 24, 25))
 
 
-def lines(spark, *rows):
-    """Made-up trade lines: (archive day, line, product, expiry, time, price)."""
-    cells = [
-        (i, f"Daily_2024_10_{day}.zip", n, f"202410{day}", product, expiry, time, price, "2", "-", "-", "")
-        for i, (day, n, product, expiry, time, price) in enumerate(rows)
-    ]
-    return spark.createDataFrame(cells, SCHEMA)
-
-
-@pytest.fixture()
-def landed(spark, tmp_path):
-    def land(*rows) -> str:
-        lines(spark, *rows).write.mode("append").parquet(str(tmp_path / "data" / "tick_lines.parquet"))
-        return str(tmp_path / "data")
-
-    return land
-
-
 TRADES = [
     (23, 1, "TX", "202411", "90001", "10"),
     (23, 2, "TX", "0202411", "90002", "12"),
@@ -97,13 +74,13 @@ def test_backfill_leaves_finished_archives_alone(spark, landed, tmp_path):
 
 def test_loads_add_up_and_a_repeated_load_changes_nothing(spark, tmp_path):
     table = BarTable(str(tmp_path / "table"))
-    first = lines(spark, (23, 5, "TX", "202412", "90030", "3"), (24, 1, "TX", "202412", "90000", "4"))
-    second = lines(spark, (23, 1, "TX", "202412", "90010", "9"), (23, 7, "TX", "202412", "90050", "5"))
+    first = trade_lines(spark, (23, 5, "TX", "202412", "90030", "3"), (24, 1, "TX", "202412", "90000", "4"))
+    second = trade_lines(spark, (23, 1, "TX", "202412", "90010", "9"), (23, 7, "TX", "202412", "90050", "5"))
     assert len(table.add(typed_ticks(first))) == 2 and table.add(typed_ticks(second)) == [FIRST]
     table.add(typed_ticks(second))
     got = {r.archive_date: (r.open, r.high, r.low, r.close) for r in table.bars(spark).collect()}
     assert got == {FIRST: (9.0, 9.0, 3.0, 5.0), SECOND: (4.0, 4.0, 4.0, 4.0)}
     assert table.bars(spark, [SECOND]).count() == 1
     # an older contract that arrives later becomes the front month
-    table.add(typed_ticks(lines(spark, (23, 8, "TX", "202411", "90000", "1"))))
+    table.add(typed_ticks(trade_lines(spark, (23, 8, "TX", "202411", "90000", "1"))))
     assert table.bars(spark, [FIRST]).first().open == 1.0

@@ -120,12 +120,13 @@ def front_bars_from_partials(
     keys: list[str],
     reject_malformed: bool = True,
     keep_empty: bool = False,
+    kept: tuple[str, ...] = (),
 ) -> DataFrame:
     """Front-month bars from bucket aggregates: pick each key's smallest all-digit expiry.
 
     The front month and the rejection flag are read off the aggregate by windows over a
     key's buckets, a few thousand rows at most. Returns ``keys``, ``front_expiry``,
-    ``bucket`` and the OHLC columns.
+    ``bucket``, the OHLC columns and those named in ``kept``.
     """
     by_key, by_expiry = Window.partitionBy(*keys), Window.partitionBy(*keys, "expiry_num")
     bars = partials.withColumns(
@@ -147,6 +148,7 @@ def front_bars_from_partials(
         "high",
         "low",
         "close",
+        *kept,
     )
 
 
