@@ -45,8 +45,12 @@ def test_unfinished_version_is_passed_over(spark, tmp_path):
 
 
 def test_bars_read_the_lines_without_a_checkpoint(spark, sf_dir):
+    for job in (bars.hourly_bars, bars.bars_all_products):
+        files = job(spark, sf_dir).inputFiles()
+        assert files and all("tick_lines" in name for name in files)
+    # the flagship also writes files and rejections, and all of them come from one stored aggregate
     files = bars.ticks_to_bars(spark, sf_dir).inputFiles()
-    assert files and all("tick_lines" in name for name in files)
+    assert files and all("/partials/" in name for name in files)
 
 
 def test_archives_to_trades(spark, sf_dir):

@@ -8,6 +8,8 @@ job rewrites the index history, as a new version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,10 +23,20 @@ from pyspark.sql.types import (
 )
 
 from tickframe.functions import parse_slash_date
-from tickframe.plans.feeds import INDEX_HISTORY_MERGED_SQL, api, loadable_index_rows, merged_index
+from tickframe.plans.feeds import (
+    INDEX_HISTORY_MERGED_SQL,
+    PRICE_FEED,
+    RETURN_FEED,
+    api,
+    index_prices,
+    loadable_index_rows,
+    merged_index,
+    total_return,
+)
 from tickframe.plans.reports import (
     DAY_FEED,
     LARGE_COLUMNS,
+    LARGE_FEED,
     MEASURES,
     NIGHT_COLUMNS,
     classified,
@@ -36,13 +48,16 @@ from tickframe.plans.reports import (
 from tickframe.sinks.files import has_data
 from tickframe.sinks.stores import (
     DateStore,
+    Load,
     VersionedTable,
-    append_new_dates,
     append_records,
     flatten_snapshots,
+    load_log,
+    logged_load,
     nest_daily,
     rows_for_new_dates,
 )
+from tickframe.sources.json_payloads import latest_fetch_per
 from tickframe.sources.tables import INDEX_STORE, OI_STORE, read_table, table_path
 from tickframe.workspace import job_dir, shared_root
 
@@ -134,9 +149,11 @@ def query_positions_by_date(
         stored = stored.orderBy("date", F.xxhash64("contracts")).limit(limit)
     w = Window.partitionBy("date").orderBy(F.xxhash64("contracts"))
     numbered = stored.withColumn("copy", F.row_number().over(w).cast("int"))
-    return numbered.select(
-        "date", "copy", F.posexplode("contracts").alias("position", "c")
-    ).select("date", "copy", (F.col("position") + 1).cast("int").alias("position"), "c.*")
+    return (
+        numbered.select("date", "copy", F.posexplode("contracts").alias("position", "c"))
+        .select("date", "copy", (F.col("position") + 1).cast("int").alias("position"), "c.*")
+        .orderBy("date", "copy", "position")
+    )
 
 
 def stored_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,30 +188,103 @@ def index_store_repair_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return out.where(F.col("missing_prices") | F.col("missing_tri_close"))
 
 
+def load_log_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the loads of a data folder log their runs."""
+    return f"{job_dir(spark, 'load_log', data_dir)}/runs"
+
+
+def index_load(responses: DataFrame) -> Load:
+    """Merged index rows of months that both feeds cover.
+
+    A date takes its prices from one payload and its total return from another.
+    """
+    prices, returns = index_prices(responses), total_return(responses)
+    sources = [latest_fetch_per(prices, ["date"], ["close"]), latest_fetch_per(returns, ["date"], ["tri_close"])]
+    return Load(
+        "index",
+        responses.where(F.col("feed").isin(PRICE_FEED, RETURN_FEED)).select("payload_id"),
+        prices.select("payload_id").unionByName(returns.select("payload_id")),
+        loadable_index_rows(responses).select(*INDEX_COLUMNS),
+        sources[0].select("date", "payload_id", F.lit(1).alias("taken")).unionByName(
+            sources[1].select("date", "payload_id", F.lit(1).alias("taken"))
+        ),
+    )
+
+
+def snapshot_load(name: str, payloads: DataFrame, rows: DataFrame, chosen: DataFrame, values: list[str]) -> Load:
+    """Nested snapshots of the rows chosen for each ``request_date``."""
+    chosen = chosen.withColumnRenamed("request_date", "date")
+    return Load(
+        name,
+        payloads.select("payload_id"),
+        rows.select("payload_id"),
+        nest_daily(chosen, values),
+        chosen.groupBy("date", "payload_id").agg(F.count("*").alias("taken")),
+    )
+
+
+def position_load(p: DataFrame, rows: DataFrame) -> Load:
+    """A snapshot per date from the first page whose ``rows`` lack no measure."""
+    chosen = first_candidate_rows(complete_pages(rows))
+    day = p.where(F.col("feed") == DAY_FEED)
+    return snapshot_load("positions", day, rows, chosen, ["product_name", "investor_type", *MEASURES])
+
+
+def large_trader_load(p: DataFrame) -> Load:
+    """A snapshot per date from the first page with large-trader rows."""
+    rows = large_trader_rows(p)
+    large = p.where(F.col("feed") == LARGE_FEED)
+    return snapshot_load("large_traders", large, rows, first_candidate_rows(rows), LARGE_COLUMNS)
+
+
 def update_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append merged index rows of new dates (loadable months only); return the whole store."""
+    """Append merged index rows of new dates (loadable months only); return the whole store.
+
+    The run is logged with the rows read and written per payload.
+    """
     shared_root(spark)
     store = index_store(spark, data_dir)
-    incoming = loadable_index_rows(api(spark, data_dir)).select(*INDEX_COLUMNS)
-    append_new_dates(spark, incoming, store)
+    logged_load(spark, index_load(api(spark, data_dir)), store, load_log_path(spark, data_dir))
     return store.read(spark)
 
 
+def run_daily_loads(spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 2) -> DataFrame:
+    """Load every landed index, position and large-trader payload, ``runs`` times, and return the log.
+
+    The stores grow below ``folder`` (a new one where none is given), beside the tables that
+    earlier loads left. A later run over the same payloads finds nothing new and logs zeros. A
+    failed or rejected payload is logged like any other and stops none.
+    """
+    root = folder or f"{job_dir(spark, 'daily_loads', data_dir)}/{uuid.uuid4().hex}"
+    p = pages(spark, data_dir)
+    index = DateStore(INDEX_SCHEMA, f"{root}/index", table_path(data_dir, INDEX_STORE))
+    positions = DateStore(SNAPSHOT_SCHEMA, f"{root}/positions", table_path(data_dir, OI_STORE))
+    loads = [
+        (index_load(api(spark, data_dir)), index),
+        (position_load(p, day_positions(p)), positions),
+        (large_trader_load(p), DateStore(LARGE_SNAPSHOT_SCHEMA, f"{root}/large_traders")),
+    ]
+    for run in range(1, runs + 1):
+        for load, store in loads:
+            logged_load(spark, load, store, f"{root}/log", run)
+    return load_log(spark, f"{root}/log")
+
+
 def repair_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feeds into the index history: stored values win, gaps fill, copies collapse.
 
     Per date and column, a single distinct non-null stored value is kept; otherwise the
     feed value is taken. The result is written as a new version of the history and the
-    next run starts from it, so a second run gives the same table.
+    next run starts from it, so a second run gives the same table. Dates that a load has
+    appended stay, whether the feeds still hold them or not.
     """
     shared_root(spark)
     table = VersionedTable(f"{job_dir(spark, 'index_history_repaired', data_dir)}", INDEX_SCHEMA)
-    current = table.latest(spark)
-    stored = (
-        table.read(spark, current)
-        if current
-        else read_table(spark, data_dir, INDEX_STORE).select(*INDEX_COLUMNS)
-    )
+    current, store = table.latest(spark), index_store(spark, data_dir)
+    stored = store.read(spark)
+    if current:  # what was repaired stands, and dates that loads appended since come with it
+        repaired = table.read(spark, current)
+        stored = repaired.unionByName(rows_for_new_dates(store.read_appended(spark), repaired))
     feed = loadable_index_rows(api(spark, data_dir)).select(*INDEX_COLUMNS)
     values = INDEX_COLUMNS[1:]
     per_date = stored.groupBy("date").agg(
@@ -213,15 +303,19 @@ def repair_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark, path)
 
 
-def position_candidates(p: DataFrame) -> DataFrame:
-    """Pages with at least one kept row and no null measure, with their rows."""
-    rows = day_positions(p)
+def complete_pages(rows: DataFrame) -> DataFrame:
+    """The rows of pages that lack no measure in any row."""
     clean = rows.groupBy("payload_id").agg(
         F.max(F.greatest(*[F.col(m).isNull() for m in MEASURES])).alias("any_null")
     ).where(~F.col("any_null"))
     return rows.join(clean.select("payload_id"), "payload_id", "left_semi")
 
 
+def position_candidates(p: DataFrame) -> DataFrame:
+    """Pages with at least one kept row and no null measure, with their rows."""
+    return complete_pages(day_positions(p))
+
+
 def first_candidate_rows(rows: DataFrame) -> DataFrame:
     """Rows of the candidate page fetched first for each request date."""
     order = F.struct(F.col("fetched_at"), F.col("payload_id"))
@@ -229,40 +323,37 @@ def first_candidate_rows(rows: DataFrame) -> DataFrame:
     return rows.join(w, ["request_date", "payload_id"], "left_semi")
 
 
-def planned_snapshots(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Per new date, the rows of the snapshot the position load stores from its pages."""
-    chosen = first_candidate_rows(position_candidates(pages(spark, data_dir)))
-    chosen = chosen.withColumnRenamed("request_date", "date")
-    return rows_for_new_dates(chosen, stored)
-
-
 def update_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one nested snapshot per new date; return the new snapshots, flattened."""
+    """Store one nested snapshot per new date; return the new snapshots, flattened.
+
+    The run is logged per payload, and pages rejected for a missing measure are reported beside
+    the store with their dates.
+    """
     shared_root(spark)
     store = position_store(spark, data_dir)
-    rows = planned_snapshots(spark, data_dir, store.read(spark))
-    nested = nest_daily(rows, ["product_name", "investor_type", *MEASURES])
-    append_new_dates(spark, nested, store)
+    p = pages(spark, data_dir)
+    rows = day_positions(p)
+    logged_load(spark, position_load(p, rows), store, load_log_path(spark, data_dir))
+    append_records(rejected_pages(rows), f"{job_dir(spark, 'position_store', data_dir)}/rejected")
     return flatten_snapshots(store.read_appended(spark))
 
 
-def rejected_position_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ok day pages rejected for a missing measure, with their request dates."""
-    rows = day_positions(pages(spark, data_dir))
+def rejected_pages(rows: DataFrame) -> DataFrame:
+    """Pages with a missing measure, with their request dates."""
     bad = rows.where(F.greatest(*[F.col(m).isNull() for m in MEASURES]))
     return bad.select("payload_id", "request_date").distinct()
 
 
+def rejected_position_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok day pages rejected for a missing measure, with their request dates."""
+    return rejected_pages(day_positions(pages(spark, data_dir)))
+
+
 def update_large_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one nested large-trader snapshot per new date; return the store, flattened."""
     shared_root(spark)
     store = large_trader_store(spark, data_dir)
-    rows = first_candidate_rows(large_trader_rows(pages(spark, data_dir))).withColumnRenamed(
-        "request_date", "date"
-    )
-    fresh = rows_for_new_dates(rows, store.read(spark))
-    nested = nest_daily(fresh, LARGE_COLUMNS)
-    append_new_dates(spark, nested, store)
+    logged_load(spark, large_trader_load(pages(spark, data_dir)), store, load_log_path(spark, data_dir))
     return flatten_snapshots(store.read(spark))
 
 
@@ -276,7 +367,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.greatest(*[F.col(m).isNull() for m in MEASURES])).alias("any_null"),
     )
     stored = read_table(spark, data_dir, OI_STORE).select("date")
-    written = planned_snapshots(spark, data_dir, stored).groupBy("payload_id").agg(
+    chosen = first_candidate_rows(complete_pages(rows)).withColumnRenamed("request_date", "date")
+    written = rows_for_new_dates(chosen, stored).groupBy("payload_id").agg(
         F.count("*").alias("rows_written")
     )
     return (
@@ -298,17 +390,11 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_night_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append this run's night-position rows to the night table; return the rows appended."""
-    import uuid
-
     run = f"{job_dir(spark, 'night_records', data_dir)}/run_id={uuid.uuid4().hex}"
     append_records(night_rows(pages(spark, data_dir)).select(*NIGHT_COLUMNS), run)
     return spark.read.parquet(run)
 
 
-def stored_index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return index_store(spark, data_dir).dates(spark)
-
-
 __all__ = [
     "append_night_records",
     "has_data",
@@ -353,47 +439,20 @@ FROM oi_store GROUP BY date
 
 
 def index_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per index payload: its feed, rows it delivered, and new dates the load took from it.
+    """Load the index history, and tell per payload what it delivered and what this run wrote.
 
-    A new date's prices come from the price payload fetched last that holds the date,
-    and its total return likewise; each such payload is credited with that date.
+    A date counts for the payload that gave its prices and for the one that gave its total
+    return. When an earlier load has stored all dates, nothing is written.
     """
-    from tickframe.plans.feeds import (
-        PRICE_FEED,
-        RETURN_FEED,
-        feed_payloads,
-        index_prices,
-        total_return,
-    )
-    from tickframe.sources.json_payloads import latest_fetch_per
-
-    responses = api(spark, data_dir)
-    payloads = feed_payloads(responses, PRICE_FEED).unionByName(
-        feed_payloads(responses, RETURN_FEED)
-    ).select("payload_id", "feed")
-    prices, tri = index_prices(responses), total_return(responses)
-    read = (
-        prices.select("payload_id")
-        .unionByName(tri.select("payload_id"))
-        .groupBy("payload_id")
-        .agg(F.count("*").alias("rows_read"))
-    )
-    stored = read_table(spark, data_dir, INDEX_STORE).select("date")
-    new = loadable_index_rows(responses).select("date").join(stored, "date", "left_anti")
-    sources = (
-        latest_fetch_per(prices, ["date"], ["open"]).select("date", "payload_id")
-        .unionByName(latest_fetch_per(tri, ["date"], ["tri_close"]).select("date", "payload_id"))
-    )
-    written = sources.join(new, "date", "left_semi").groupBy("payload_id").agg(
-        F.count("*").alias("rows_written")
-    )
-    return payloads.join(read, "payload_id", "left").join(written, "payload_id", "left").select(
-        "payload_id",
-        "feed",
-        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
-        F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
+    update_index_history(spark, data_dir)
+    log = load_log(spark, load_log_path(spark, data_dir)).where(F.col("store") == "index")
+    last = log.agg(F.max("run").alias("run"))
+    feed = api(spark, data_dir).select("payload_id", "feed")
+    return log.join(last, "run", "left_semi").join(feed, "payload_id").select(
+        "payload_id", "feed", "rows_read", "rows_written"
     )
 
+
 # Dates of the merged index feeds that the stored history lacks, in DuckDB SQL.
 NEW_INDEX_DATES_SQL = f"""
 WITH m AS ({INDEX_HISTORY_MERGED_SQL})

@@ -56,8 +56,8 @@ def new_dates(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.select("date").subtract(stored.select("date"))
 
 
-def append_new_dates(spark: SparkSession, incoming: DataFrame, store: DateStore) -> int:
-    """Append the incoming rows of dates the store does not hold; returns rows written.
+def append_new_dates(spark: SparkSession, incoming: DataFrame, store: DateStore) -> DataFrame:
+    """Append the incoming rows of dates the store does not hold; returns the rows written.
 
     The rows to write are checkpointed first, so the count and the write see the same
     rows and the lineage back to the stored dates is cut before appending to them.
@@ -66,10 +66,9 @@ def append_new_dates(spark: SparkSession, incoming: DataFrame, store: DateStore)
         *[f.name for f in store.schema.fields]
     )
     fresh = checkpointed(fresh)
-    n = fresh.count()
-    if n:
+    if not fresh.isEmpty():
         fresh.write.mode("append").parquet(store.appended)
-    return n
+    return fresh
 
 
 def append_records(df: DataFrame, path: str) -> None:
@@ -77,6 +76,53 @@ def append_records(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that may enter a store, and the payloads they come from."""
+
+    name: str
+    #: Every payload of the store's feeds, failed ones included: payload_id.
+    payloads: DataFrame
+    #: A row for each row that a payload delivered: payload_id.
+    read: DataFrame
+    #: A row per date, in the schema of the store. Rows without a date never enter it.
+    incoming: DataFrame
+    #: What a date takes from a payload: date, payload_id and the number ``taken``.
+    sources: DataFrame
+
+
+LOG_SCHEMA = "run int, store string, payload_id bigint, rows_read bigint, rows_written bigint"
+
+
+def load_log(spark: SparkSession, path: str) -> DataFrame:
+    """What each payload delivered and what was written from it, for every logged run."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def logged_load(spark: SparkSession, load: Load, store: DateStore, log: str, run: int | None = None) -> int:
+    """Append a load's new dates to its store and log the run per payload; returns the run's number.
+
+    Rows written are counted on the dates that this run has just appended, so a run that
+    finds nothing new logs zeros.
+    """
+    if run is None:
+        last = load_log(spark, log).where(F.col("store") == load.name).agg(F.max("run")).first()[0]
+        run = (last or 0) + 1
+    fresh = append_new_dates(spark, load.incoming.where(F.col("date").isNotNull()), store)
+    read = load.read.groupBy("payload_id").agg(F.count("*").alias("rows_read"))
+    written = (
+        load.sources.join(fresh.select("date").distinct(), "date", "left_semi")
+        .groupBy("payload_id")
+        .agg(F.sum("taken").alias("rows_written"))
+    )
+    rows = load.payloads.join(read, "payload_id", "left").join(written, "payload_id", "left")
+    counted = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_written")]
+    append_records(rows.select(F.lit(run).alias("run"), F.lit(load.name).alias("store"), "payload_id", *counted), log)
+    return run
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table rewritten as numbered versions; readers take the latest one."""
