@@ -50,6 +50,15 @@ SENTENCES = {
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
     "wtfpl-grant": "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is allowed as long as the name is changed.",
+    "gpl-1-text": "The license agreements of most software companies try to keep users at the mercy of those companies.",
+    "lgpl-3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "mpl-2-text": "means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.",
+    "mpl-1.1-text": "means each entity that creates or contributes to the creation of Modifications.",
+    "cc0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of authorship and/or a database (each, a \"Work\").",
+    "artistic-text": "The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control over the development of the package, while giving the users of the package the right to use and distribute the Package in a more-or-less customary fashion, plus the right to make reasonable modifications.",
+    "gfdl-1.1-text": "GNU Free Documentation License Version 1.1, March 2000",
+    "gfdl-1.2-text": "GNU Free Documentation License Version 1.2, November 2002",
+    "gfdl-1.3-text": "GNU Free Documentation License Version 1.3, 3 November 2008",
     "cc0-waiver": "To the extent possible under law, the copyright holder has waived all copyright and related or neighboring rights to this work.",
 }
 
@@ -80,6 +89,15 @@ RULES = [
     ("BSL-1.0", ["boost-grant"]),
     ("WTFPL", ["wtfpl-grant"]),
     ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-text"]),
+    ("GPL-1.0-only", ["gpl-1-text"]),
+    ("LGPL-3.0-only", ["lgpl-3-text"]),
+    ("MPL-2.0", ["mpl-2-text"]),
+    ("MPL-1.1", ["mpl-1.1-text"]),
+    ("Artistic-1.0", ["artistic-text"]),
+    ("GFDL-1.1-only", ["gfdl-1.1-text"]),
+    ("GFDL-1.2-only", ["gfdl-1.2-text"]),
+    ("GFDL-1.3-only", ["gfdl-1.3-text"]),
 ]
 #: Notices of the GNU licences: one sentence, or two where a semicolon parts them.
 for _family, _name, _versions in (
@@ -106,6 +124,9 @@ for _family, _name, _versions in (
 CONTAINED = [("BSD-2-Clause", "BSD-3-Clause"), ("BSD-2-Clause", "BSD-4-Clause")]
 #: Parts of normalised sentences that name a holder or work, and what stands for them.
 HOLDERS = [
+    # titles and copyright lines end without a full stop and run into the sentence below them
+    (r"^(.* )?copyright (c )?([0-9]{4} )+.*?(?=(permission|redistribution and use|licensed under|this) )", ""),
+    ("^contributor means", "means"),
     (
         "^neither the names? of .+ nor the names of (its|their|the|any) contributors may",
         "neither the name of the copyright holder nor the names of its contributors may",
@@ -133,9 +154,9 @@ TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({LICENSE_ID}(?:[ \t]+(?:AND|OR|WITH)
 
 #: Every known sentence holds one of these, so texts without any need no splitting.
 TRIGGER = r"(?i)licen[cs]e|permission|redistribut|public domain|advertising materials|waived all copyright|(?:licensed|released|distributed|available|published|provided)\s+under"
-#: Ends of sentences. A digit after a full stop belongs to a version number, unless it is the
+#: Ends of sentences: blank lines, whatever marks a comment there, and stops. A digit after a full stop belongs to a version number, unless it is the
 #: mark of a list item. Abbreviations before names and numbers end no sentence.
-SENTENCE_END = r"(?<=[.:;!?])(?<!\b(?:v|V|Inc|Ltd|Corp|Co)[.])\s+(?![0-9](?![0-9]?[.)]\s))"
+SENTENCE_END = r"\n[^\w\n]*\n\s*|(?<=[.:;!?])(?<!\b(?:v|V|Inc|Ltd|Corp|Co)[.])\s+(?![0-9](?![0-9]?[.)]\s))"
 
 
 def normal(sentence: str) -> str:
