@@ -153,7 +153,7 @@ LICENSE_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
 TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({LICENSE_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{LICENSE_ID})*)"
 
 #: Every known sentence holds one of these, so texts without any need no splitting.
-TRIGGER = r"(?i)licen[cs]e|permission|redistribut|public domain|advertising materials|waived all copyright|(?:licensed|released|distributed|available|published|provided)\s+under"
+TRIGGER = r"(?i)licen[cs]e|permission|redistribut|public domain|advertising materials|waived all copyright|contributes to the creation|which a package may be copied|automatically confer|(?:licensed|released|distributed|available|published|provided)\s+under"
 #: Ends of sentences: blank lines, whatever marks a comment there, and stops. A digit after a full stop belongs to a version number, unless it is the
 #: mark of a list item. Abbreviations before names and numbers end no sentence.
 SENTENCE_END = r"\n[^\w\n]*\n\s*|(?<=[.:;!?])(?<!\b(?:v|V|Inc|Ltd|Corp|Co)[.])\s+(?![0-9](?![0-9]?[.)]\s))"

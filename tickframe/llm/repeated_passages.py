@@ -33,7 +33,8 @@ from tickframe.workspace import ship_package
 
 LENGTH = 50
 GRAM = 20
-SLICE = 1 << 20
+#: Bytes of text whose hashes are computed at a time; they fit a core's cache.
+SLICE = 1 << 18
 #: Bytes of passages that are sorted together, where anchors allow.
 SORTED_BYTES = 2 << 20
 LAST = np.iinfo(np.int64).max
@@ -174,7 +175,7 @@ def ask_passages(texts: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     low = np.full(len(distinct), LAST)
     np.minimum.at(low, of, key)
     bucket = (anchor[first] % np.uint64(buckets)).astype(np.int64)
-    part = (anchor[first] >> np.uint64(56)).astype(np.uint8)
+    part = (anchor[first] >> np.uint64(32)).astype(np.uint32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = []
@@ -233,14 +234,21 @@ def lowest_holders(table: pa.Table) -> pa.Table:
     _, first, of = np.unique(content, return_index=True, return_inverse=True)
     lowest = np.full(len(first), LAST)
     np.minimum.at(lowest, of, low)
-    # equal strings have equal anchors, so parts of the anchors' range are sorted apart
-    part = read("parts", np.uint8)[first]
-    order = np.argsort(part, kind="stable")
-    chunk = np.cumsum(np.bincount(part, size[first], 256)) // SORTED_BYTES
-    cuts = np.flatnonzero(np.diff(chunk[part[order]])) + 1
+    # equal strings have equal anchors: an anchor's only passage shares no string with others,
+    # and parts of the anchors' range are sorted apart
+    anchor = read("parts", np.uint32)[first]
+    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    alone = np.flatnonzero(members[group] == 1)
     begins = np.zeros(len(first), dtype=np.int64)
-    by_string, at = [], 0
-    for some in np.split(order, cuts):
+    begins[alone] = np.cumsum(count[first[alone]]) - count[first[alone]]
+    by_string = [np.repeat(lowest[alone], count[first[alone]])]
+    at = len(by_string[0])
+    order = np.flatnonzero(members[group] > 1)
+    part = (anchor >> 24).astype(np.int64)
+    order = order[np.argsort(part[order], kind="stable")]
+    chunk = np.cumsum(np.bincount(part[order], size[first[order]], 256)) // SORTED_BYTES
+    cuts = np.flatnonzero(np.diff(chunk[part[order]])) + 1
+    for some in np.split(order, cuts) if len(order) else []:
         sizes = size[first[some]]
         own = text[spread(begin[first[some]], sizes)]
         begins[some] = at + np.cumsum(sizes) - sizes
