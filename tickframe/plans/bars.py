@@ -299,22 +299,19 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last front-month price per archive for TX, MTX and TMF, and where the contract rolls.
+def front_last_prices(ticks: DataFrame, products: tuple[str, ...] | None) -> DataFrame:
+    """Last front-month price per archive and product, with the contract it belongs to.
 
-    One scan: each archive, product and expiry keeps the close of its minutes and then
-    the close of its latest priced minute; the front expiry, decided over all outright
-    lines, is picked from that small table. ``rolled`` compares with the product's
-    previous archive in this output; that window runs over one row per archive and
-    product, never over trade lines.
+    One pass: each archive, product and expiry keeps the close of its minutes and then the
+    close of its latest priced minute; the front expiry, decided over all outright lines, is
+    picked from that small table.
     """
     from pyspark.sql import Window
 
     keys = ["archive_date", "product", "expiry_num"]
-    cand = outright_candidates(ticks(spark, data_dir), ("TX", "MTX", "TMF"))
     bucket = bucket_start(F.col("ts_sec"), MINUTE)
     key = order_key(F.col("ts_sec") - bucket, F.col("line_no"), F.col("price"))
-    minute = cand.groupBy(*keys, bucket.alias("bucket")).agg(
+    minute = outright_candidates(ticks, products).groupBy(*keys, bucket.alias("bucket")).agg(
         F.max_by("price", key).alias("close"), F.min("expiry").alias("expiry")
     )
     per_expiry = minute.groupBy(*keys).agg(
@@ -322,20 +319,29 @@ def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("close", F.when(F.col("close").isNotNull(), F.col("bucket"))).alias("last_price")
     )
     front = F.min("expiry_num").over(Window.partitionBy("archive_date", "product"))
-    last = (
+    return (
         per_expiry.withColumn("is_front", F.col("expiry_num") == front)
         .where(F.col("is_front") & F.col("last_price").isNotNull())
+        .drop("is_front")
     )
-    w = Window.partitionBy("product").orderBy("archive_date")
-    prev = F.lag("expiry_num").over(w)
+
+
+def continuous_front_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last front-month price per archive for TX, MTX and TMF, and where the contract rolls.
+
+    ``rolled`` compares with the product's previous archive in this output; that window runs
+    over one row per archive and product, never over trade lines.
+    """
+    from pyspark.sql import Window
+
+    last = front_last_prices(ticks(spark, data_dir), ("TX", "MTX", "TMF"))
+    prev = F.lag("expiry_num").over(Window.partitionBy("product").orderBy("archive_date"))
     return last.select(
         "archive_date",
         "product",
         F.col("expiry").alias("front_expiry"),
         "last_price",
-        F.when(prev.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(prev != F.col("expiry_num"))
-        .alias("rolled"),
+        F.when(prev.isNull(), F.lit(None).cast("boolean")).otherwise(prev != F.col("expiry_num")).alias("rolled"),
     )
 
 
