@@ -9,6 +9,7 @@ job rewrites the index history, as a new version.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ from tickframe.sinks.stores import (
 )
 from tickframe.sources.json_payloads import latest_fetch_per
 from tickframe.sources.tables import INDEX_STORE, OI_STORE, read_table, table_path
-from tickframe.workspace import job_dir, shared_root
+from tickframe.workspace import checkpointed, job_dir, shared_root
 
 INDEX_SCHEMA = StructType(
     [StructField("date", DateType())]
@@ -264,6 +265,9 @@ def run_daily_loads(spark: SparkSession, data_dir: str, folder: str | None = Non
         (position_load(p, day_positions(p)), positions),
         (large_trader_load(p), DateStore(LARGE_SNAPSHOT_SCHEMA, f"{root}/large_traders")),
     ]
+    # every run reads the same rows, so payloads are parsed once
+    parts = lambda load: {c: checkpointed(getattr(load, c)) for c in ("read", "incoming", "sources")}
+    loads = [(replace(load, **parts(load)), store) for load, store in loads]
     for run in range(1, runs + 1):
         for load, store in loads:
             logged_load(spark, load, store, f"{root}/log", run)
