@@ -2,16 +2,15 @@
 
 Every distinct word has a fixed sparse random index vector. Its word vector is the sum of the
 index vectors of its neighbours over the whole corpus, so words used alike get like vectors.
-The vector of its ending is added at a fixed length, which helps rare words and hardly moves
-common ones. A document is the mean
-of its words' vectors, their spread, and how much neighbours agree. A two-layer network
-scores it, and a temperature fitted on rows it was not trained on calibrates the
-probability.
-
-The table of word vectors grows with the corpus and is joined in Spark; only that of endings has
-a fixed size. The network is fitted on at most ``SAMPLE`` labelled documents, taken in hash
-order. Texts without words, null ones included, get the score of an all-zero document.
-Repeated rows are scored like any other; labels that are null or lack a document are unused.
+A document is the mean of its words' vectors, their spread, and how much neighbours agree. A
+two-layer network scores it, and a temperature fitted on rows it was not trained on calibrates
+the probability.
+
+Texts stay in blocks of bounded size. A block sends the sums of its own words to buckets, which
+add up those of words that several blocks hold; a word of one block only is finished there. The
+network is fitted on at most ``SAMPLE`` labelled documents, taken in hash order. Texts without
+words, null ones included, get the score of an all-zero document. Repeated rows are scored like
+any other; labels that are null or lack a document are unused.
 """
 
 from __future__ import annotations
@@ -21,114 +20,99 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.blocks import BLOCK_BYTES, answered, block_name, bucket_count, packed, unpacked
 from tickframe.llm.storage import documents, stored
 from tickframe.llm.words import owners, split_words, text_slices, word_codes
 from tickframe.workspace import ship_package
 
-ROWS, DIMENSIONS, NONZERO = 1 << 14, 32, 4
-ENDING = 3
+DIMENSIONS, NONZERO = 32, 4
+WIDTH = DIMENSIONS // NONZERO
 REACH = 2
 SAMPLE = 40_000
 HIDDEN = 32
 
-#: Length of the ending's share in a word vector; one occurrence of the word adds about 4.
-ENDING_SHARE = 8.0
-#: Bytes of text whose words are numbered together, and words whose vectors are pooled at a time.
-BLOCK_BYTES, POOLED_WORDS = 8 << 20, 200_000
-NAMES = [f"d{i}" for i in range(DIMENSIONS)]
-
-
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Each word's place among the distinct words, the texts' offsets, and the distinct
-    words as 64-bit numbers and as text."""
-    words, offsets = split_words(texts)
-    codes, distinct = word_codes(words)
-    if not len(words):
-        return codes, offsets, np.zeros(0, np.uint64), distinct
-    return codes, offsets, pd.util.hash_array(distinct.to_numpy(False), categorize=False), distinct
-
-
-def index_vectors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The dimensions in which each word's index vector is not zero, and the signs there."""
-    width = DIMENSIONS // NONZERO
-    steps = np.arange(NONZERO, dtype=np.uint64)
-    places = (words[:, None] >> (steps * np.uint64(8))) % np.uint64(width) + steps * np.uint64(width)
-    signs = (words[:, None] >> (steps + np.uint64(40))) % np.uint64(2)
-    return places.astype(np.int64), signs * 2.0 - 1.0
-
-
-def sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per distinct word the summed index vectors of its neighbours, and its ending's row."""
-    for part in text_slices(batches, limit=BLOCK_BYTES):
-        codes, offsets, words, distinct = distinct_words(part.column("text"))
-        if not len(words):
-            continue
-        places, signs = index_vectors(words)
-        total = np.zeros(len(words) * DIMENSIONS)
-        text = owners(offsets)
-        for step in range(1, REACH + 1):
-            together = text[step:] == text[:-step]
-            a, b = codes[:-step][together], codes[step:][together]
-            for one, other in ((a, b), (b, a)):
-                for i in range(NONZERO):
-                    total += np.bincount(
-                        one * DIMENSIONS + places[other, i], signs[other, i], minlength=len(total)
-                    )
-        ends = pc.utf8_slice_codeunits(distinct, -ENDING).to_numpy(False)
-        rows = (pd.util.hash_array(ends, categorize=False) % ROWS).astype(np.int64)
-        columns = [pa.array(words.view(np.int64)), pa.array(rows), *map(pa.array, total.reshape(-1, DIMENSIONS).T)]
-        yield pa.RecordBatch.from_arrays(columns, names=["word", "row", *NAMES])
-
-
-def unit(vectors: np.ndarray) -> np.ndarray:
-    """The vectors at length one; zero stays."""
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def word_vectors(texts: DataFrame) -> DataFrame:
-    """The vector of every distinct word, as half-precision numbers: word and vector."""
-    total = [F.sum(n).alias(n) for n in NAMES]
-    sums = stored(
-        texts.mapInArrow(sum_neighbours, "word bigint, row bigint, " + ", ".join(f"{n} double" for n in NAMES))
-        .groupBy("word")
-        .agg(F.min("row").alias("row"), *total),
-        "word-contexts",
-    )
-    by_ending = sums.groupBy("row").agg(*total).toArrow()
-    table = np.zeros((ROWS, DIMENSIONS), dtype=np.float32)
-    table[by_ending["row"].to_numpy()] = np.stack([by_ending[n].to_numpy() for n in NAMES], axis=1)
-    shared = texts.sparkSession.sparkContext.broadcast(unit(table))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = np.stack([batch.column(n).to_numpy() for n in NAMES], axis=1)
-            ending = shared.value[batch.column("row").to_numpy()]
-            vectors = unit(own + ENDING_SHARE * ending).astype(np.float16)
-            column = pa.array([v.tobytes() for v in vectors], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), column], names=["word", "vector"])
-
-    return sums.mapInArrow(finish, "word bigint, vector binary")
-
-
-def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: keys, words per text, each word's place, and the distinct words."""
-    task = TaskContext.get().partitionId()
-    for i, part in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
-        codes, offsets, words, _ = distinct_words(part.column("text"))
-        one_row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        columns = [
-            pa.array([f"{task}:{i}"]),
-            one_row(part.column("key")),
-            one_row(pa.array(np.diff(offsets), pa.int64())),
-            one_row(pa.array(codes.astype(np.int32))),
-            one_row(pa.array(words.view(np.int64))),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["block", "keys", "lengths", "codes", "words"])
+#: Highest number in a finished word vector, before it is brought to length one.
+FINEST = 31
+#: Words whose vectors are pooled at a time.
+POOLED_WORDS = 200_000
+
+
+def neighbour_sums(words: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per distinct word the summed index vectors of its neighbours.
+
+    ``words`` has the distinct words as 64-bit numbers. Each number gives one sign in each of
+    ``NONZERO`` groups of dimensions.
+    """
+    text = owners(offsets)
+    total = np.zeros((len(words), DIMENSIONS), np.int32)
+    pairs = []
+    for step in range(1, REACH + 1):
+        together = text[step:] == text[:-step]
+        a, b = codes[:-step][together], codes[step:][together]
+        pairs += [(a, b), (b, a)]
+    for i in range(NONZERO):
+        place = ((words >> np.uint64(8 * i)) % np.uint64(WIDTH)).astype(np.int64)
+        sign = ((words >> np.uint64(40 + i)) % np.uint64(2)).astype(np.float64) * 2 - 1
+        group = np.zeros(len(words) * WIDTH)
+        for one, other in pairs:
+            group += np.bincount(one * WIDTH + place[other], sign[other], minlength=len(group))
+        total[:, i * WIDTH : (i + 1) * WIDTH] = group.reshape(-1, WIDTH)
+    return total
+
+
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """The numbers' bytes, all lowest ones first, so that alike bytes lie together."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+
+
+def from_planes(data: np.ndarray, kind: str) -> np.ndarray:
+    """The numbers that ``planes`` took apart."""
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+def question(words: np.ndarray, sums: np.ndarray) -> bytes:
+    """Ascending words and their sums: one byte for each small sum, large ones apart."""
+    small = np.clip(sums, -127, 127).astype(np.int8)
+    large = np.flatnonzero(small != sums)
+    steps = np.diff(words, prepend=np.uint64(0))
+    return packed(planes(steps), small.T, large.astype("<u4"), sums.reshape(-1)[large])
+
+
+def asked_sums(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The words and sums of a question."""
+    steps, small, large, values = unpacked(data)
+    sums = small.reshape(DIMENSIONS, -1).T.astype(np.int32)
+    sums.reshape(-1)[large] = values
+    return np.cumsum(from_planes(steps, "<u8"), dtype=np.uint64), sums
+
+
+def finished(sums: np.ndarray) -> np.ndarray:
+    """Sums brought into one byte each; a word's direction is all that counts."""
+    highest = np.abs(sums).max(axis=1, keepdims=True, initial=0)
+    return np.rint(sums * (FINEST / np.maximum(highest, FINEST))).astype(np.int8)
+
+
+def add_up(asked: list[bytes]) -> list[bytes]:
+    """For each question, which words other blocks hold too, and the vectors of those."""
+    parts = [unpacked(q)[0] for q in asked]
+    parts = [np.cumsum(from_planes(steps, "<u8"), dtype=np.uint64) for steps in parts]
+    distinct, holders = np.unique(np.concatenate(parts), return_counts=True)
+    distinct = distinct[holders > 1]
+    total = np.zeros((len(distinct), DIMENSIONS), np.int64)
+    places = []
+    for words, data in zip(parts, asked):
+        place = np.searchsorted(distinct, words)
+        shared = np.zeros(len(words), bool)
+        inside = place < len(distinct)
+        shared[inside] = distinct[place[inside]] == words[inside]
+        places.append((shared, place[shared]))
+        # a question names each word once
+        total[place[shared]] += asked_sums(data)[1][shared]
+    vectors = finished(total)
+    return [packed(np.packbits(shared), vectors[place].T) for shared, place in places]
 
 
 def pool(words: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -151,50 +135,77 @@ def pool(words: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarra
     return out
 
 
-def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Key and pooled vector of every text of a block, given the vectors of its words."""
-    keys, lengths, codes = (block[n].combine_chunks().flatten() for n in ("keys", "lengths", "codes"))
-    codes = codes.to_numpy(False)
-    table = np.zeros((int(codes.max(initial=-1)) + 1, DIMENSIONS), dtype=np.float32)
-    if len(answers):
-        found = np.frombuffer(b"".join(answers["vector"].to_pylist()), np.float16)
-        table[answers["place"].to_numpy()] = found.reshape(-1, DIMENSIONS)
-    offsets = np.concatenate([[0], np.cumsum(lengths.to_numpy(False))]).astype(np.int64)
+def coded_block(parts: list[pa.RecordBatch], buckets: int, number: int) -> pa.RecordBatch:
+    """One row for a block of texts: its questions, and every word's number by frequency."""
+    keys, texts = (pa.concat_arrays([p.column(c) for p in parts]) for c in ("key", "text"))
+    found, offsets = split_words(texts)
+    codes, distinct = word_codes(found)
+    words = np.zeros(0, np.uint64)
+    if len(distinct):
+        words = pd.util.hash_array(distinct.to_numpy(False), categorize=False)
+    # words of one hash are one word
+    words, place = np.unique(words, return_inverse=True)
+    order = np.argsort(words % np.uint64(buckets), kind="stable")
+    words, codes = words[order], np.argsort(order)[place][codes]
+    sums = neighbour_sums(words, codes, offsets)
+    cuts = np.searchsorted(words % np.uint64(buckets), np.arange(buckets + 1)).tolist()
+    asked = [question(words[a:b], sums[a:b]) if b > a else None for a, b in zip(cuts, cuts[1:])]
+    held = np.bincount(codes, minlength=len(words)).astype("<u4")
+    ranks = np.argsort(np.argsort(-held.astype(np.int64), kind="stable")).astype("<u4")
+    return pa.RecordBatch.from_pydict(
+        {
+            "block": pa.array([block_name(number, asked)], pa.int64()),
+            "asked": pa.array([asked], pa.list_(pa.binary())),
+            "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+            "words": pa.array([packed(np.diff(offsets), planes(held), planes(ranks[codes]))], pa.binary()),
+        }
+    )
+
+
+def describe(block: dict, answers: list[bytes]) -> pa.Table:
+    """Key and pooled vector of every text of a block, given what the buckets added up."""
+    lengths, held, ranks = unpacked(block["words"].as_py())
+    asked = [q for q in block["asked"].as_py() if q is not None]
+    table = [np.zeros((0, DIMENSIONS), np.float32)]
+    for data, answer in zip(asked, answers):
+        own = finished(asked_sums(data)[1])
+        shared, vectors = unpacked(answer)
+        own[np.unpackbits(shared, count=len(own)).astype(bool)] = vectors.view(np.int8).reshape(DIMENSIONS, -1).T
+        vectors = own.astype(np.float32)
+        table.append(vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+    by_frequency = np.argsort(-from_planes(held, "<u4").astype(np.int64), kind="stable")
+    table, codes = np.concatenate(table)[by_frequency], from_planes(ranks, "<u4")
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
     cuts = np.flatnonzero(np.diff(offsets[:-1] // POOLED_WORDS)) + 1
-    vectors = []
-    for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+    pooled = []
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(lengths)]):
         part = offsets[a : b + 1]
-        vectors += list(pool(codes[part[0] : part[-1]], part - part[0], table))
-    return pa.table({"key": keys, "vector": pa.array(vectors, pa.list_(pa.float32()))})
+        pooled.append(pool(codes[part[0] : part[-1]], part - part[0], table))
+    flat = np.concatenate(pooled).reshape(-1)
+    ends = np.arange(len(lengths) + 1, dtype=np.int32) * (2 * DIMENSIONS + 1)
+    return pa.table({"key": block["keys"].values, "vector": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))})
 
 
 def document_vectors(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Per document its key and pooled vector.
-
-    Texts stay where they are: blocks of word numbers meet the vectors of their distinct words.
-    """
+    """Per document its key and pooled vector."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    blocks = stored(
-        rows.mapInArrow(
-            number_words,
-            f"block string, keys array<{kind}>, lengths array<bigint>, codes array<int>, words array<bigint>",
-        ),
-        "numbered-words",
-    )
-    answers = (
-        blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
-        .join(word_vectors(rows.select("text")), "word")
-        .select("asker", "place", "vector")
-    )
-    return (
-        blocks.select("block", "keys", "lengths", "codes")
-        .groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(describe, f"key {kind}, vector array<float>")
-        .withColumnRenamed("key", key)
-    )
+    buckets = bucket_count(rows)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, made = [], 0, 0
+        for part in text_slices(batches):
+            parts.append(part)
+            size += part.column("text").nbytes
+            if size >= BLOCK_BYTES:
+                yield coded_block(parts, buckets, made)
+                parts, size, made = [], 0, made + 1
+        if parts:
+            yield coded_block(parts, buckets, made)
+
+    blocks = rows.mapInArrow(code, f"block bigint, asked array<binary>, keys array<{kind}>, words binary")
+    return answered(blocks, add_up, describe, f"key {kind}, vector array<float>").withColumnRenamed("key", key)
 
 
 class Network:
