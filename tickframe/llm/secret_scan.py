@@ -10,7 +10,8 @@ what is left is reported as kind ``random``.
 Strings without a digit are classes of their own. Among them, letters of a single case count
 as words.
 
-Everything is made of built-in functions. Positions count code points, ends exclusive.
+Texts are scanned in pieces of bounded length, cut where no match can lie across, so the time
+grows with a text's length only. Everything is made of built-in functions. Positions count code points, ends exclusive.
 Null and empty texts have no secrets. Repeated rows are scanned like any other.
 """
 
@@ -46,6 +47,11 @@ ENCODINGS = {
     "base32": ("^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
     "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
+#: Where a text can be cut: after a character that no pattern takes, or at a space that cannot
+#: belong to the spaces around an assignment's sign.
+CUT = r"""(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![\x20:=])\x20(?![\x20:=])|\z)"""
+#: Characters in a piece, if it has a place to cut.
+PIECE = 4000
 #: Groups of neighbouring symbols whose counts the uniformity test compares.
 GROUPS = 5
 #: Share of false ones allowed among the strings declared natural.
@@ -178,7 +184,7 @@ def tested(text: Column) -> Column:
     return F.transform(found, test)
 
 
-def natural_limits(candidates: DataFrame) -> dict[int, float]:
+def natural_limits(scanned: DataFrame) -> dict[int, float]:
     """Per class the probability up to which strings are declared natural.
 
     Step-up control (Benjamini and Hochberg) on counts per rounded probability: at most
@@ -188,7 +194,7 @@ def natural_limits(candidates: DataFrame) -> dict[int, float]:
     up_to = Window.partitionBy("class").orderBy(F.desc("step"))
     limit = F.pow(F.lit(10.0), -F.col("step") / 20)
     rows = (
-        candidates.select(F.explode("candidates").alias("c"))
+        scanned.select(F.explode(F.flatten("pieces.candidates")).alias("c"))
         .groupBy("c.class", steps.alias("step"))
         .count()
         .withColumns(
@@ -202,8 +208,8 @@ def natural_limits(candidates: DataFrame) -> dict[int, float]:
     return {row["class"]: row["p"] for row in rows}
 
 
-def with_random(base: Column, candidates: Column, limits: dict[int, float]) -> Column:
-    """Known spans and the random strings between them, in order."""
+def with_random(piece: Column, limits: dict[int, float]) -> Column:
+    """A piece's known spans and the random strings between them, in order."""
 
     def is_random(c: Column) -> Column:
         bound = F.lit(0.0)
@@ -211,18 +217,39 @@ def with_random(base: Column, candidates: Column, limits: dict[int, float]) -> C
             bound = F.when(c["class"] == number, F.lit(p)).otherwise(bound)
         return c.p > bound
 
-    return F.array_sort(F.concat(base, F.transform(F.filter(candidates, is_random), lambda c: c.span)))
+    return F.array_sort(F.concat(piece.base, F.transform(F.filter(piece.candidates, is_random), lambda c: c.span)))
 
 
-def scan(docs: DataFrame, *kept: str) -> DataFrame:
-    """Add ``base`` (spans of known formats in order) and tested ``candidates`` from the rest."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.concat(*(spans(text, kind, *rule) for kind, rule in FORMATS.items()))
+def cut(text: Column, length: int) -> Column:
+    """The text's pieces in order."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{0,{length}}}{CUT}|.{{{length},}}?{CUT}"), F.lit(0))
+
+
+def scan(docs: DataFrame, *kept: str, length: int = PIECE) -> DataFrame:
+    """Add ``pieces``: where each starts, ``base`` (its spans of known formats in order) and
+    tested ``candidates`` from the rest. Spans count from the start of their piece."""
+    known = lambda piece: F.array_sort(F.concat(*(spans(piece, kind, *rule) for kind, rule in FORMATS.items())))
+    starts = F.aggregate(
+        F.transform("texts", F.char_length),
+        F.array(F.lit(0).cast("bigint")),
+        lambda so_far, n: F.concat(so_far, F.array(F.element_at(so_far, -1) + n)),
+    )
+    parts = F.arrays_zip(F.slice("starts", F.lit(1), F.size("texts")).alias("at"), "base", "candidates")
     return (
-        docs.select(*kept, text.alias("scanned"), F.array_sort(base).alias("base"))
-        .select(*kept, "base", blanked(F.col("scanned"), F.col("base")).alias("rest"))
-        .select(*kept, "base", tested(F.col("rest")).alias("candidates"))
+        docs.select(*kept, cut(F.coalesce(F.col("text"), F.lit("")), length).alias("texts"))
+        .select(*kept, "texts", starts.alias("starts"), F.transform("texts", known).alias("base"))
+        .select(*kept, "texts", "starts", "base", F.zip_with("texts", "base", blanked).alias("rest"))
+        .select(*kept, "texts", "starts", "base", F.transform("rest", tested).alias("candidates"))
+        .select(*kept, parts.alias("pieces"))
+    )
+
+
+def located(found: Callable[[Column], Column]) -> Column:
+    """Spans of all pieces, counted from the start of the text."""
+    move = lambda piece: lambda s: F.struct(
+        (s.start + piece["at"]).alias("start"), s.kind.alias("kind"), (s.end + piece["at"]).alias("end")
     )
+    return F.flatten(F.transform("pieces", lambda piece: F.transform(found(piece), move(piece))))
 
 
 def listed(found: Column) -> Column:
@@ -233,12 +260,12 @@ def listed(found: Column) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def find_secrets(docs: DataFrame, key: str = "doc_id", length: int = PIECE) -> DataFrame:
     """Per document its key, ``base`` spans and all ``found`` spans."""
-    scanned = stored(scan(docs, key), "secret-candidates")
+    scanned = stored(scan(docs, key, length=length), "secret-candidates")
     limits = natural_limits(scanned)
     return scanned.select(
-        key, "base", with_random(F.col("base"), F.col("candidates"), limits).alias("found")
+        key, located(lambda piece: piece.base).alias("base"), located(lambda piece: with_random(piece, limits)).alias("found")
     )
 
 
@@ -260,8 +287,12 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     from there.
     """
     scanned = stored(scan(docs.select(F.struct("*").alias("row"), "text"), "row"), "secret-rows")
-    found = with_random(F.col("base"), F.col("candidates"), natural_limits(scanned))
+    limits = natural_limits(scanned)
     mask = lambda span, at: F.when(span.start >= at, F.lit(MASK)).otherwise("")
-    rows = scanned.select("row", found.alias("found"))
-    masked = replaced(F.col("row.text"), F.col("found"), mask)
-    return rows.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    masked = F.zip_with(
+        cut(F.col("row.text"), PIECE),
+        F.transform("pieces", lambda piece: with_random(piece, limits)),
+        lambda text, found: replaced(text, found, mask),
+    )
+    text = F.when(F.col("row.text").isNotNull(), F.array_join(masked, ""))
+    return scanned.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
