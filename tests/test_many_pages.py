@@ -41,3 +41,8 @@ def test_daily_loads_write_every_page_once(spark, folder):
     got = {(r.run, r.store, r.payload_id): (r.rows_read, r.rows_written) for r in store.run_daily_loads(spark, folder).collect()}
     names = ("positions", "large_traders")
     assert got == {(run, names[i % 2], i): (1, 2 - run) for run in (1, 2) for i in range(2 * len(DATES))}
+
+
+def test_changes_follow_the_dates_of_all_pages(spark, folder):
+    got = {r.date: (r.net_oi_lots, r.change) for r in reports.foreign_oi_changes(spark, folder).collect()}
+    assert got == {date: (i * i, 2 * i - 1 if i else None) for i, date in enumerate(DATES)}
