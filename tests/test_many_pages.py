@@ -46,3 +46,8 @@ def test_daily_loads_write_every_page_once(spark, folder):
 def test_changes_follow_the_dates_of_all_pages(spark, folder):
     got = {r.date: (r.net_oi_lots, r.change) for r in reports.foreign_oi_changes(spark, folder).collect()}
     assert got == {date: (i * i, 2 * i - 1 if i else None) for i, date in enumerate(DATES)}
+
+
+def test_load_summary_counts_every_page(spark, folder):
+    got = {tuple(r) for r in store.load_summary(spark, folder).collect()}
+    assert got == {(2 * i, "ok", 1, 1) for i in range(len(DATES))}
