@@ -51,3 +51,8 @@ def test_changes_follow_the_dates_of_all_pages(spark, folder):
 def test_load_summary_counts_every_page(spark, folder):
     got = {tuple(r) for r in store.load_summary(spark, folder).collect()}
     assert got == {(2 * i, "ok", 1, 1) for i in range(len(DATES))}
+
+
+def test_positions_of_all_pages_stand_beside_the_index(spark, folder):
+    got = {tuple(r) for r in reports.positions_vs_index(spark, folder).collect()}
+    assert got == {(date, i * i, None, None) for i, date in enumerate(DATES)}
