@@ -108,3 +108,20 @@ def test_landing_partitions_lines_and_quarantines_malformed_times(spark, tmp_pat
     dates = {p.name for p in tmp_path.joinpath("trades").iterdir() if p.name.startswith("archive_date=")}
     assert "archive_date=2024-01-02" in dates and "archive_date=2024-01-03" in dates
     assert landed.where(F.col("archive_date").isNull()).count() == 1
+
+
+def test_preview_removes_copies_of_the_first_lines_only(spark, landed, capsys):
+    """Made-up lines: many copies of the first one, an earlier archive that lands last."""
+    day = lambda d, *numbers: [(d, n, "TX", "202410", "90000", "1") for n in numbers]
+    folder = landed(*day(2, *range(9, 0, -1)))
+    first = spark.read.parquet(f"{folder}/tick_lines.parquet").where("line_no = 1")
+    copies = first.crossJoin(spark.range(50)).drop("id").collect()
+    spark.createDataFrame(copies, first.schema).write.mode("append").parquet(f"{folder}/tick_lines.parquet")
+    earlier = first.selectExpr("line_id + 100 as line_id", "'Daily_2024_10_01.zip' as archive", "line_no + 6 as line_no", "* except (line_id, archive, line_no)")
+    spark.createDataFrame(earlier.collect(), earlier.schema).write.mode("append").parquet(f"{folder}/tick_lines.parquet")
+    place = lambda n: [(r.archive[11:13] + r.archive[14:16], r.line_no) for r in ticks.preview_ticks(spark, folder, n).collect()]
+    assert place(3) == [("1001", 7), ("1002", 1), ("1002", 2)]
+    assert place(20) == [("1001", 7), *(("1002", n) for n in range(1, 10))]
+    assert place(0) == []
+    ticks.preview_ticks(spark, folder).explain()
+    assert "SortAggregate(key=[line_id" not in capsys.readouterr().out  # which would sort every line
