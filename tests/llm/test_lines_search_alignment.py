@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -169,3 +170,23 @@ def test_alignment_of_two_tokenizers(docs, empty, monkeypatch):
     assert sum(row[1] == 0 for row in want) < 8
     same(token_alignment.align_tokenizers(docs, *paths).collect(), want)
     assert token_alignment.align_tokenizers(empty, *paths).count() == 0
+
+
+def test_new_words_are_aligned_without_a_call_for_each():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as content, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        aligner = token_alignment.Aligner(content.read(), model.read())
+
+    def calls(n: int) -> int:
+        text, seen = " ".join(f"w{i * 7919:x}" for i in range(n)), []
+        sys.setprofile(lambda frame, event, what: seen.append(event) if event.endswith("call") else None)
+        try:
+            figures, _, counts, windows = aligner.aligned([text])
+            aligner.links(windows.dictionary)
+        finally:
+            sys.setprofile(None)
+        assert figures[0, 0] > n and counts.tolist() == [n] and len(windows.dictionary) == n
+        return len(seen)
+
+    calls(10)
+    assert calls(5000) < calls(50) + 50

@@ -2,8 +2,8 @@
 
 Both tokenisers encode a whole text. Where both have a token's end at the same byte and both
 go on with a token that starts with a space, the text is cut into windows, about a word each.
-A window is aligned once for each pair of id sequences and remembered: its groups are the
-stretches between ends that both share, and its links are the pairs of tokens that overlap.
+A window's groups are the stretches between ends that both share, and its links are the pairs
+of tokens that overlap. A block of texts keeps the links of each distinct window once.
 The documents that hold a link are counted over the whole corpus by way of blocks.
 
 A text that is null, empty, or not given back byte for byte by both tokenisers has no tokens.
@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from tickframe.llm.words import text_slices
 from tickframe.workspace import ship_package
 
 SPACE = "▁"
+#: Added to the second tokeniser's ids where ids of both stand together.
+SECOND = 1 << 31
 #: Bytes of text tokenised at a time, and links counted per document at a time.
 SLICE_BYTES, COUNTED_LINKS = 2 << 20, 2_000_000
 SCHEMA = (
@@ -70,75 +73,109 @@ def byte_pieces(content: str) -> list[bytes]:
     return [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
-    """Groups of two id sequences over the same bytes, as text, and their overlapping pairs.
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    """Where each of some stretches starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def _at(ends: np.ndarray, size: int) -> np.ndarray:
+    """For every byte position up to ``size``, whether it is one of the ends."""
+    found = np.zeros(size + 1, bool)
+    found[ends] = True
+    return found
 
-    A pair is one number, with the first id above 32 bits of the second.
-    """
-    groups, links, group_a, group_b = [], [], [], []
-    i = j = end_a = end_b = 0
-    while i < len(a) or j < len(b):
-        if end_a == end_b:
-            if group_a:
-                groups.append(f"{','.join(group_a)}|{','.join(group_b)}")
-            group_a, group_b = [str(a[i])], [str(b[j])]
-            end_a, end_b, i, j = end_a + size_a[a[i]], end_b + size_b[b[j]], i + 1, j + 1
-        elif end_a < end_b:
-            group_a.append(str(a[i]))
-            end_a, i = end_a + size_a[a[i]], i + 1
-        else:
-            group_b.append(str(b[j]))
-            end_b, j = end_b + size_b[b[j]], j + 1
-        links.append(a[i - 1] << 32 | b[j - 1])
-    groups.append(f"{','.join(group_a)}|{','.join(group_b)}")
-    return ";".join(groups), links
+
+def _given_back(pieces: pa.Array, ids: np.ndarray, counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Whether each text's tokens join to its bytes."""
+    _, ends, data = pieces.take(pa.array(ids)).buffers()
+    ends = np.frombuffer(ends, np.int64)[_offsets(counts)].tolist()
+    data = memoryview(data or b"").cast("B")
+    return np.array([data[i:j] == text for i, j, text in zip(ends, ends[1:], texts)], bool)
 
 
 class Aligner:
-    """Aligns the texts of a block, remembering every window it has seen."""
+    """Aligns texts, many at a time."""
 
     def __init__(self, content: str, model: bytes):
-        self.bytes, self.pieces = byte_encoder(content), piece_encoder(model)
-        self.of_a, self.of_b = byte_pieces(content), self.pieces.pieces
-        self.size_a, self.size_b = (np.array([len(p) for p in x]) for x in (self.of_a, self.of_b))
-        self.lists = self.size_a.tolist(), self.size_b.tolist()
-        self.marked_a, self.marked_b = (np.array([p[:1] == b" " for p in x]) for x in (self.of_a, self.of_b))
-        self.memo, self.groups, self.links, self.sizes = {}, [], array("q"), array("q")
-
-    def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of each text by both tokenisers, none where either changes the text."""
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for text, b in zip(texts, self.pieces.encode([t or "" for t in texts])):
-            whole = f" {text}".encode() if text else b""
-            if not whole or b"".join(map(self.of_b.__getitem__, b)) != whole:
-                yield none
-                continue
-            a = self.bytes.encoding.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
-            yield (a, np.array(b)) if b"".join(map(self.of_a.__getitem__, a.tolist())) == whole else none
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], int]:
-        """The numbers of a text's windows in order, and how many token ends both share."""
-        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        at = np.searchsorted(end_b, end_a)
-        shared_a = np.flatnonzero(end_b[at] == end_a)
-        shared_b = at[shared_a]
-        cut = self.marked_a[a[(shared_a + 1) % len(a)]] & self.marked_b[b[(shared_b + 1) % len(b)]]
-        cut[-1] = True
-        cuts_a, cuts_b = ((4 * (x[cut] + 1)).tolist() for x in (shared_a, shared_b))
-        ids_a, ids_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
-        found, i, j, memo = [], 0, 0, self.memo
-        for p, q in zip(cuts_a, cuts_b):
-            ids = ids_a[i:p], ids_b[j:q]
-            number = memo.get(ids)
-            if number is None:
-                number = memo[ids] = len(self.groups)
-                groups, links = align(*(np.frombuffer(x, "<u4").tolist() for x in ids), *self.lists)
-                self.groups.append(groups)
-                self.links.extend(links)
-                self.sizes.append(len(links))
-            found.append(number)
-            i, j = p, q
-        return found, len(shared_a)
+        self.encoding, self.encoder = byte_encoder(content).encoding, piece_encoder(model)
+        pieces = byte_pieces(content), self.encoder.pieces
+        self.pieces = [pa.array(x, pa.large_binary()) for x in pieces]
+        self.sizes = [np.array([len(p) for p in x]) for x in pieces]
+        self.marked = [np.array([p[:1] == b" " for p in x]) for x in pieces]
+        self.n = max(map(len, pieces))
+        #: every id with a comma, then with a bar, then with a semicolon
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.n)], pa.large_string())
+
+    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts by both tokenisers, and each text's number of them.
+
+        A text that either tokeniser changes has none.
+        """
+        spaced = [f" {t}" if t else "" for t in texts]
+        of_a = [self.encoding.encode_to_numpy(t, disallowed_special=()) for t in spaced]
+        of_b = self.encoder.encode([t or "" for t in texts])
+        counts = [np.array([len(x) for x in ids], np.int64) for ids in (of_a, of_b)]
+        ids = [
+            np.concatenate([np.zeros(0, np.uint32), *of_a]).astype(np.int64),
+            np.fromiter(itertools.chain.from_iterable(of_b), np.int64, counts[1].sum()),
+        ]
+        whole = [t.encode() for t in spaced]
+        kept = np.array([len(t) > 0 for t in whole], bool)
+        for x in zip(self.pieces, ids, counts):
+            kept &= _given_back(*x, whole)
+        if not kept.all():
+            ids = [x[np.repeat(kept, n)] for x, n in zip(ids, counts)]
+        return *ids, *(np.where(kept, n, 0) for n in counts)
+
+    def aligned(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, pa.Array]:
+        """Figures and the groups' digest of each text, its number of windows, and the windows.
+
+        A window is the ids of its groups in order, those of the second tokeniser marked.
+        """
+        a, b, n_a, n_b = self.tokens(texts)
+        end_a, end_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        size = end_a[-1] if len(a) else 0
+        last_a, last_b = np.flatnonzero(_at(end_b, size)[end_a]), np.flatnonzero(_at(end_a, size)[end_b])
+        groups_a, groups_b = (np.concatenate([[0], x + 1]) for x in (last_a, last_b))
+        place_a = np.arange(len(a)) + np.repeat(groups_b[:-1], np.diff(groups_a))
+        place_b = np.arange(len(b)) + np.repeat(groups_a[1:], np.diff(groups_b))
+
+        written = np.empty(len(a) + len(b), np.int64)
+        written[place_a], written[place_b] = a, b
+        written[place_a[last_a]] += self.n
+        written[place_b[last_b]] += 2 * self.n
+        _, ends, data = self.written.take(pa.array(written)).buffers()
+        ends = np.frombuffer(ends, np.int64)[_offsets(n_a + n_b)].tolist()
+        data = memoryview(data or b"").cast("B")
+        digests = [hashlib.sha256(data[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+
+        texts_a = _offsets(n_a)
+        groups = np.searchsorted(groups_a, texts_a)
+        starts = np.ones(len(groups_a), bool)  # of windows
+        starts[1:-1] = self.marked[0][a[groups_a[1:-1]]] & self.marked[1][b[groups_b[1:-1]]]
+        starts[groups] = True
+        ids = np.empty(len(a) + len(b), "<u4")
+        ids[place_a], ids[place_b] = a, b + SECOND
+        cuts = (groups_a + groups_b)[starts]
+        windows = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (4 * cuts, ids))])
+        counts = np.diff(np.searchsorted(groups_a[starts], texts_a))
+        return np.array([n_a, n_b, np.diff(groups), n_a + n_b - np.diff(groups)]), digests, counts, windows.dictionary_encode()
+
+    def links(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The overlapping pairs of tokens of all windows in order, and each window's number of them.
+
+        A pair is one number, with the first id above 32 bits of the second.
+        """
+        ids = np.frombuffer(b"".join(windows.to_pylist()), "<u4").astype(np.int64)
+        first = ids < SECOND
+        a, b = ids[first], ids[~first] - SECOND
+        end_a, end_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        # between two ends of either kind lies one pair
+        size = end_a[-1] if len(a) else 0
+        ends = np.flatnonzero(_at(end_a, size) | _at(end_b, size))
+        pairs = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
+        held = _offsets(first)[_offsets(pc.binary_length(windows).to_numpy(False) // 4)]
+        return pairs, np.diff(np.searchsorted(ends, _offsets(self.sizes[0][a])[held], "right"))
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -161,13 +198,14 @@ def _documents_per_link(offsets: np.ndarray, windows: np.ndarray, sizes: np.ndar
     return held
 
 
-def _block(aligner: Aligner, rows: list[tuple], keys: pa.Array, buckets: int, number: int) -> pa.RecordBatch:
+def _block(aligner: Aligner, parts: list[tuple], keys: pa.Array, buckets: int, number: int) -> pa.RecordBatch:
     """One row for a block of texts: figures per text, and links as numbers in question order."""
-    figures, windows = zip(*rows)
-    offsets = np.concatenate([[0], np.cumsum([len(w) for w in windows], dtype=np.int64)])
-    windows = np.concatenate([np.zeros(0, np.int64), *windows])
-    sizes = np.array(aligner.sizes, np.int64)
-    distinct, link = np.unique(np.array(aligner.links, np.int64), return_inverse=True)
+    figures, digests, counts, windows = zip(*parts)
+    windows = pa.chunked_array(windows).unify_dictionaries()
+    links, sizes = aligner.links(windows.chunk(0).dictionary)
+    windows = np.concatenate([x.indices.to_numpy(False).astype(np.int64) for x in windows.chunks])
+    offsets = _offsets(np.concatenate(counts))
+    distinct, link = np.unique(links, return_inverse=True)
     held = _documents_per_link(offsets, windows, sizes, link, len(distinct))
     a, b = (distinct >> 32).astype("<u4"), (distinct & 0xFFFFFFFF).astype("<u4")
     order, asked = questions(a % buckets, buckets, a, b, held.astype("<u4"))
@@ -176,8 +214,8 @@ def _block(aligner: Aligner, rows: list[tuple], keys: pa.Array, buckets: int, nu
             "block": pa.array([block_name(number, asked)], pa.int64()),
             "asked": pa.array([asked], pa.list_(pa.binary())),
             "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-            "figures": pa.array([packed(*np.array([f[:4] for f in figures], np.int64).T)], pa.binary()),
-            "digests": pa.array([[f[4] for f in figures]], pa.list_(pa.string())),
+            "figures": pa.array([packed(*np.concatenate(figures, axis=1))], pa.binary()),
+            "digests": pa.array([list(itertools.chain(*digests))], pa.list_(pa.string())),
             "windows": pa.array(
                 [packed(offsets, windows.astype("<u4"), sizes.astype("<u4"), np.argsort(order)[link].astype("<u4"))],
                 pa.binary(),
@@ -235,20 +273,16 @@ def align_tokenizers(docs: DataFrame, bytes_path: str, pieces_path: str, key: st
     buckets = bucket_count(rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, rows, keys, size, made = Aligner(content.value, model.value), [], [], 0, 0
+        aligner, parts, keys, size, made = Aligner(content.value, model.value), [], [], 0, 0
         for part in text_slices(batches, limit=SLICE_BYTES):
-            for a, b in aligner.tokens(part.column("text").to_pylist()):
-                found, shared = aligner.windows(a, b) if len(a) else ([], 0)
-                groups = ";".join([aligner.groups[w] for w in found])
-                digest = hashlib.sha256(groups.encode()).hexdigest() if found else ""
-                rows.append(((len(a), len(b), shared, len(a) + len(b) - shared, digest), np.array(found, np.int64)))
+            parts.append(aligner.aligned(part.column("text").to_pylist()))
             keys.append(part.column("key"))
             size += part.column("text").nbytes
             if size >= BLOCK_BYTES:
-                yield _block(aligner, rows, pa.concat_arrays(keys), buckets, made)
-                aligner, rows, keys, size, made = Aligner(content.value, model.value), [], [], 0, made + 1
-        if rows:
-            yield _block(aligner, rows, pa.concat_arrays(keys), buckets, made)
+                yield _block(aligner, parts, pa.concat_arrays(keys), buckets, made)
+                parts, keys, size, made = [], [], 0, made + 1
+        if parts:
+            yield _block(aligner, parts, pa.concat_arrays(keys), buckets, made)
 
     blocks = rows.mapInArrow(
         pack,
