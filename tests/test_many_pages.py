@@ -71,7 +71,7 @@ def test_a_page_is_parsed_once(spark, folder, capsys, rows):
     assert exploded.count() >= len(DATES)
 
 
-@pytest.mark.parametrize("query", [reports.foreign_oi_changes, store.load_summary])
+@pytest.mark.parametrize("query", [reports.foreign_oi_changes, store.load_summary, reports.positions_vs_index])
 def test_pages_reach_python_in_small_batches(spark, folder, capsys, monkeypatch, query):
     frame = type(spark.range(0))
     keep = frame.checkpoint
