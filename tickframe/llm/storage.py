@@ -19,12 +19,12 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tickframe-llm/{job}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
+    """Write a table to the shared folder, with these options of Parquet files, and read it back.
 
     The rows are computed once however often they are read, and a lost executor costs
     only the readers that were running on it.
     """
     path = new_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
